@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.errors import DataValidationError, SchemaMismatchError
+from tallyhouse.session import checkpoint_dir
 
 # Largest number of batch keys broadcast to the executors during a merge.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -72,6 +73,7 @@ def assign_dense_keys(df: DataFrame, order_by: Sequence[str], key_name: str, bas
     follow the order, and stay fixed even if executors are lost afterwards.
     """
     pid, pos, cnt, off = "__key_pid", "__key_pos", "__key_cnt", "__key_off"
+    checkpoint_dir(df.sparkSession)
     placed = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
               .withColumn(pid, F.spark_partition_id())
               .withColumn(pos, F.monotonically_increasing_id() - F.shiftleft(F.col(pid).cast("long"), 33))

@@ -7,6 +7,7 @@ is a shared, durable file system, so a lost executor never loses committed state
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if value and not context_dir:
+        # DataFrame.checkpoint() writes below the context's folder: keep both the same.
+        spark.sparkContext.setCheckpointDir(value)
+    value = value or context_dir
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        from tallyhouse.errors import ConfigError
-
-        raise ConfigError("spark.checkpoint.dir is not set; the jobs need a shared folder to write to")
+        # Unset only in local runs (a cluster names a shared folder): use a private one.
+        value = tempfile.mkdtemp(prefix="tallyhouse-checkpoints-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     return value.rstrip("/")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyhouse.session import apply_runtime_defaults
+
 # Declared schema of the transaction source table, as delivered (before renames and casts).
 CHAIN_TX_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -73,5 +75,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table of ``data_dir`` (filters and projections push down)."""
+    """Read one named Parquet table of ``data_dir`` (filters and projections push down).
+
+    Timestamps are UTC instants and every job reports UTC days and hours, so reading
+    also pins the session time zone to UTC.
+    """
+    apply_runtime_defaults(spark)
     return spark.read.parquet(table_path(data_dir, name))
