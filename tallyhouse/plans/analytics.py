@@ -90,7 +90,9 @@ def agg_delta(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame
     return out.select(
         "sender", "month", "tx", "amount",
         F.when(F.col("month") != first_month, F.col("tx") - F.col("prev_tx")).cast("long").alias("tx_delta"),
-        F.when(F.col("month") != first_month, F.col("amount") - F.col("prev_amount"))
+        # decimal(37,18) operands keep the difference at scale 18 (no precision-loss rounding).
+        F.when(F.col("month") != first_month,
+               F.col("amount").cast("decimal(37,18)") - F.col("prev_amount").cast("decimal(37,18)"))
         .cast("decimal(38,18)").alias("amount_delta"))
 
 
