@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -54,15 +55,46 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Numeric pattern letters and the digit runs they stand for, for shape pre-checks.
+_SHAPE = {"yyyy": r"[0-9]{4}", "MM": r"[0-9]{2}", "dd": r"[0-9]{2}", "HH": r"[0-9]{2}",
+          "mm": r"[0-9]{2}", "ss": r"[0-9]{2}", "SSSSSS": r"[0-9]{6}", "SSS": r"[0-9]{3}"}
+
+
+def pattern_shape(pattern: str) -> str | None:
+    """A regular expression matching text of the pattern's exact shape, or None when the
+    pattern has letters without a fixed width."""
+    out, i = ["^"], 0
+    while i < len(pattern):
+        for token, rx in _SHAPE.items():
+            if pattern.startswith(token, i):
+                out.append(rx)
+                i += len(token)
+                break
+        else:
+            ch = pattern[i]
+            if ch.isalpha():
+                return None
+            out.append(re.escape(ch))
+            i += 1
+    return "".join(out) + "$"
+
+
 def parse_date_text(c: Column | str, patterns: Sequence[str] = DEFAULT_INPUT_PATTERNS) -> tuple[Column, Column]:
     """Parse text with the first matching pattern. Returns ``(timestamp, bad)``.
 
     Parsing is strict: the whole text must match and the date must exist (2025-02-30 is
     bad). NULL and '' give NULL and are not bad. Timestamp input is passed through.
+    Fixed-width patterns are only tried on text of their shape, so a value is parsed
+    once instead of failing through every other pattern.
     """
     text = strip_whitespace(_col(c).cast("string"))
     blank = text.isNull() | (text == "")
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
+    attempts = []
+    for p in patterns:
+        shape = pattern_shape(p)
+        attempt = F.try_to_timestamp(text, F.lit(p))
+        attempts.append(F.when(text.rlike(shape), attempt) if shape else attempt)
+    parsed = F.coalesce(*attempts)
     value = F.when(~blank, parsed)
     bad = ~blank & parsed.isNull()
     return value, F.coalesce(bad, F.lit(False))

@@ -15,6 +15,8 @@ from tallyhouse.functions.text import strip_whitespace
 _DECIMAL_TEXT = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 # The same grammar as a plain guard for floating point text.
 _FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Plain integer text (at most 18 digits, so it always fits a long).
+_PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}$"
 # NaN in any letter case, optionally signed.
 _NAN_TEXT = r"(?i)^[+-]?nan$"
 
@@ -51,7 +53,9 @@ def parse_int_strict(c: Column | str, target: str = "long") -> tuple[Column, Col
     effective_scale = F.length(frac_part) - exponent - trailing_zeros
     integral = exponent.isNotNull() & (~nonzero | (effective_scale <= 0))
     exact = text.try_cast("decimal(38,18)")
-    value = F.when(well_formed & integral, exact.try_cast(sql_type))
+    general = F.when(well_formed & integral, exact.try_cast(sql_type))
+    # Fast path for the common spelling: plain digits cast directly (one cheap match).
+    value = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(sql_type)).otherwise(general)
     bad = ~blank & value.isNull()
     return F.when(~blank, value), F.coalesce(bad, F.lit(False))
 

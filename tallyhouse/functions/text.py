@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing whitespace as Python's str.strip() sees it: every Unicode White_Space
-# character ((?U) makes Java's \s Unicode-aware) plus the separators U+001C..U+001F.
-_EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Whitespace as Python's str.strip() sees it: tab, LF, VT, FF, CR, the separators
+# U+001C..U+001F, space, U+0085, no-break space, U+1680, U+2000..U+200A, line and
+# paragraph separators, U+202F, U+205F and the ideographic space U+3000.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 # A run of carriage returns, line feeds and tabs.
 _BREAK_RUN = r"[\r\n\t]+"
 
@@ -17,8 +20,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; inner whitespace is kept."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode whitespace; inner whitespace is kept.
+
+    A plain character-set trim (no regular expression), so it costs one scan per end.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def strip_to_null(c: Column | str) -> Column:

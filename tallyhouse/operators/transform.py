@@ -96,36 +96,45 @@ def clean_with_flags(df: DataFrame, spec: TransformSpec, checks: Sequence[str] =
         out = out.withColumns({c: collapse_breaks(F.col(c).cast("string"), spec.sanitize_with)
                                for c in spec.sanitize})
 
-    failures: list[Column] = []
+    # Conversions run in one projection into temporary columns; the failure flags are
+    # then derived from those columns, so no parse is evaluated twice.
     converted: dict[str, Column] = {}
+    flags: list[tuple[str, str, Column]] = []  # (check, column, bad flag over temp columns)
+    temps: dict[str, Column] = {}
+
+    def tmp(name: str) -> str:
+        return f"__v_{name}"
+
     for c, fmt in spec.dates.items():
         text, bad = format_date_text(c, fmt)
-        converted[c] = text
-        if "dates" in checks:
-            failures.append(_failure("dates", c, bad, F.col(c)))
+        temps[tmp(c)] = F.struct(text.alias("v"), bad.alias("bad"))
+        converted[c] = F.col(tmp(c))["v"]
+        flags.append(("dates", c, F.col(tmp(c))["bad"]))
     for c, target in spec.ints.items():
         value, bad = parse_int_strict(c, target)
-        converted[c] = value
-        if "int" in checks:
-            failures.append(_failure("int", c, bad, F.col(c)))
+        temps[tmp(c)] = F.struct(value.alias("v"), bad.alias("bad"))
+        converted[c] = F.col(tmp(c))["v"]
+        flags.append(("int", c, F.col(tmp(c))["bad"]))
     for c in spec.floats:
         value, bad = parse_float_strict(c)
-        converted[c] = value
-        if "float" in checks:
-            failures.append(_failure("float", c, bad, F.col(c)))
+        temps[tmp(c)] = F.struct(value.alias("v"), bad.alias("bad"))
+        converted[c] = F.col(tmp(c))["v"]
+        flags.append(("float", c, F.col(tmp(c))["bad"]))
     types = {f.name: f.dataType for f in out.schema.fields}
     for c in spec.json:
-        converted[c] = to_json_text(c, types[c])
-        if "json" in checks:
-            failures.append(_failure("json", c, ~is_valid_json(converted[c]), converted[c]))
-    if "not_null" in checks:
-        # Non-null runs after the conversions, so it sees values they turned into NULL.
-        for c in spec.non_null:
-            value = converted.get(c, F.col(c))
-            failures.append(_failure("not_null", c, value.isNull(), F.col(c)))
-
-    flags = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array()
-    out = out.withColumn(FAILURE_COLUMN, flags)
+        serialized = to_json_text(c, types[c])
+        temps[tmp(c)] = F.struct(serialized.alias("v"), (~is_valid_json(serialized)).alias("bad"))
+        converted[c] = F.col(tmp(c))["v"]
+        flags.append(("json", c, F.col(tmp(c))["bad"]))
+    if temps:
+        out = out.withColumns(temps)
+    # Non-null runs after the conversions, so it sees values they turned into NULL.
+    for c in spec.non_null:
+        flags.append(("not_null", c, converted.get(c, F.col(c)).isNull()))
+
+    failures = [_failure(check, c, bad, F.col(c)) for check, c, bad in flags if check in checks]
+    flag_array = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array()
+    out = out.withColumn(FAILURE_COLUMN, flag_array)
     if converted:
         out = out.withColumns(converted)
     if spec.cast_to:
@@ -136,7 +145,7 @@ def clean_with_flags(df: DataFrame, spec: TransformSpec, checks: Sequence[str] =
         "failed_step": first["check"],
         "failed_column": first["column"],
         "failed_value": first["value"],
-    }).drop(FAILURE_COLUMN)
+    }).drop(FAILURE_COLUMN, *temps)
 
 
 def validation_report(flagged: DataFrame, spec: TransformSpec) -> DataFrame:
