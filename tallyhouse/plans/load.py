@@ -138,16 +138,21 @@ class LoadRunner:
               prev_mark: datetime | None) -> RunResult:
         staged = self.stage(run_key, sdt, edt)
         spec = self.target.spec
-        measure = batch_measure(staged, self.target.change_columns, sdt, edt)
-        aggs = [F.count_if(F.col("failed_step") == s).alias(f"failed_{s}") for s in ROW_CHECKS]
+        # One aggregate job: count, clamped range, NULL change values and step failures.
+        lo_lit, hi_lit = F.lit(utc(sdt)).cast("timestamp"), F.lit(utc(edt)).cast("timestamp")
+        cols = self.target.change_columns
+        n = F.count(F.lit(1))
+        smallest = F.least(*[F.min(c) for c in cols]) if len(cols) > 1 else F.min(cols[0])
+        largest = F.greatest(*[F.max(c) for c in cols]) if len(cols) > 1 else F.max(cols[0])
+        any_null = F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()
+        aggs = [n.alias("num_of_records"), F.count_if(any_null).alias("null_change_values"),
+                F.unix_micros(F.when(n == 0, lo_lit).otherwise(F.greatest(smallest, lo_lit))).alias("lo"),
+                F.unix_micros(F.when(n == 0, lo_lit).otherwise(F.least(largest, hi_lit))).alias("hi")]
+        aggs += [F.count_if(F.col("failed_step") == s).alias(f"failed_{s}") for s in ROW_CHECKS]
         if spec.unique:
             aggs.append(surplus_rows(staged, spec.unique).alias("unique_surplus"))
-        checks = staged.agg(*aggs)
-        report = measure.select(
-            "num_of_records", "null_change_values",
-            F.unix_micros("data_min_date").alias("lo"), F.unix_micros("data_max_date").alias("hi"),
-        ).first()
-        check_row = checks.first()
+        report = staged.agg(*aggs).first()
+        check_row = report
         message = first_failure(check_row, spec)
         if message is None and report["null_change_values"]:
             message = f"{report['null_change_values']} rows have a NULL change column"
