@@ -1,5 +1,5 @@
 -- incremental windows with now = 2026-01-01 00:00 UTC and the full-mode fallback
-WITH m AS (SELECT target_table, arg_max(data_max_date, etl_runs_key) AS mark
+WITH m AS (SELECT target_table, arg_max_null(data_max_date, etl_runs_key) AS mark
            FROM load_runs WHERE status = 'Complete' GROUP BY target_table),
 s AS (SELECT l.target_table, coalesce(l.max_days_to_load, 365) AS n, m.mark,
              CAST(l.forced_sdt AS TIMESTAMP) AT TIME ZONE 'UTC' AS forced,
