@@ -75,6 +75,10 @@ def clean_with_flags(df: DataFrame, spec: TransformSpec, checks: Sequence[str] =
 
     ``checks`` selects which row checks may fail a row (a subset of
     'dates', 'int', 'float', 'json', 'not_null'), reported in that order.
+
+    The step expressions are composed in Python and emitted as three projections
+    (text steps with conversions, flags, final columns), which keeps analysis and code
+    generation small; each parse is evaluated once and the flags read its result.
     """
     out = rename_columns(df, spec.rename)
     if spec.lowercase:
@@ -82,70 +86,67 @@ def clean_with_flags(df: DataFrame, spec: TransformSpec, checks: Sequence[str] =
     for cols in (spec.strip, spec.replace_backslash, spec.escape_backslash, spec.sanitize,
                  list(spec.dates), list(spec.ints), spec.floats, spec.json, spec.non_null, spec.unique):
         require_columns(out, cols)
+    types = {f.name: f.dataType for f in out.schema.fields}
     string_cols = {c for c, t in out.dtypes if t == "string"}
 
-    updates: dict[str, Column] = {}
-    updates.update({c: strip_to_null(c) for c in spec.strip if c in string_cols})
-    if updates:
-        out = out.withColumns(updates)
-    if spec.replace_backslash:
-        out = out.withColumns({c: replace_backslashes(c, spec.replace_with) for c in spec.replace_backslash})
-    if spec.escape_backslash:
-        out = out.withColumns({c: escape_backslashes(c) for c in spec.escape_backslash})
-    if spec.sanitize:
-        out = out.withColumns({c: collapse_breaks(F.col(c).cast("string"), spec.sanitize_with)
-                               for c in spec.sanitize})
-
-    # Conversions run in one projection into temporary columns; the failure flags are
-    # then derived from those columns, so no parse is evaluated twice.
-    converted: dict[str, Column] = {}
-    flags: list[tuple[str, str, Column]] = []  # (check, column, bad flag over temp columns)
+    # Text steps, in order, composed per column.
+    expr: dict[str, Column] = {c: F.col(c) for c in out.columns}
+    for c in spec.strip:
+        if c in string_cols:
+            expr[c] = strip_to_null(expr[c])
+    for c in spec.replace_backslash:
+        expr[c] = replace_backslashes(expr[c], spec.replace_with)
+    for c in spec.escape_backslash:
+        expr[c] = escape_backslashes(expr[c])
+    for c in spec.sanitize:
+        expr[c] = collapse_breaks(expr[c].cast("string"), spec.sanitize_with)
+
+    # Conversions: one struct(value, bad) per converted column, from the raw text.
     temps: dict[str, Column] = {}
+    kinds: list[tuple[str, str]] = []
 
     def tmp(name: str) -> str:
         return f"__v_{name}"
 
     for c, fmt in spec.dates.items():
-        text, bad = format_date_text(c, fmt)
-        temps[tmp(c)] = F.struct(text.alias("v"), bad.alias("bad"))
-        converted[c] = F.col(tmp(c))["v"]
-        flags.append(("dates", c, F.col(tmp(c))["bad"]))
+        value, bad = format_date_text(expr[c], fmt)
+        temps[tmp(c)] = F.struct(value.alias("v"), bad.alias("bad"))
+        kinds.append(("dates", c))
     for c, target in spec.ints.items():
-        value, bad = parse_int_strict(c, target)
+        value, bad = parse_int_strict(expr[c], target)
         temps[tmp(c)] = F.struct(value.alias("v"), bad.alias("bad"))
-        converted[c] = F.col(tmp(c))["v"]
-        flags.append(("int", c, F.col(tmp(c))["bad"]))
+        kinds.append(("int", c))
     for c in spec.floats:
-        value, bad = parse_float_strict(c)
+        value, bad = parse_float_strict(expr[c])
         temps[tmp(c)] = F.struct(value.alias("v"), bad.alias("bad"))
-        converted[c] = F.col(tmp(c))["v"]
-        flags.append(("float", c, F.col(tmp(c))["bad"]))
-    types = {f.name: f.dataType for f in out.schema.fields}
+        kinds.append(("float", c))
     for c in spec.json:
-        serialized = to_json_text(c, types[c])
+        serialized = to_json_text(expr[c], types[c])
         temps[tmp(c)] = F.struct(serialized.alias("v"), (~is_valid_json(serialized)).alias("bad"))
-        converted[c] = F.col(tmp(c))["v"]
-        flags.append(("json", c, F.col(tmp(c))["bad"]))
-    if temps:
-        out = out.withColumns(temps)
-    # Non-null runs after the conversions, so it sees values they turned into NULL.
-    for c in spec.non_null:
-        flags.append(("not_null", c, converted.get(c, F.col(c)).isNull()))
-
-    failures = [_failure(check, c, bad, F.col(c)) for check, c, bad in flags if check in checks]
-    flag_array = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array()
-    out = out.withColumn(FAILURE_COLUMN, flag_array)
-    if converted:
-        out = out.withColumns(converted)
-    if spec.cast_to:
-        out = out.withColumns({c: F.col(c).cast(t) for c, t in spec.cast_to.items()})
-    first = F.try_element_at(F.col(FAILURE_COLUMN), F.lit(1)) if failures else F.lit(None).cast(
-        "struct<check:string,column:string,value:string>")
-    return out.withColumns({
-        "failed_step": first["check"],
-        "failed_column": first["column"],
-        "failed_value": first["value"],
-    }).drop(FAILURE_COLUMN, *temps)
+        kinds.append(("json", c))
+    raw_names = {c: f"__raw_{c}" for _, c in kinds}
+    stage1 = out.select(*[expr[c].alias(c) for c in out.columns],
+                        *[F.col(c).cast("string").alias(raw_names[c]) for c in raw_names],
+                        *[v.alias(k) for k, v in temps.items()])
+
+    # Flags from the conversion results, in check order; non-null sees converted values.
+    final = {c: F.col(c) for c in out.columns}
+    for _, c in kinds:
+        final[c] = F.col(tmp(c))["v"]
+    flags = [(kind, c, F.col(tmp(c))["bad"]) for kind, c in kinds]
+    flags += [("not_null", c, final[c].isNull()) for c in spec.non_null]
+    failures = [_failure(kind, c, bad, F.col(raw_names.get(c, c))) for kind, c, bad in flags if kind in checks]
+    for c, t in spec.cast_to.items():
+        final[c] = final[c].cast(t)
+    if failures:
+        first = F.try_element_at(F.filter(F.array(*failures), lambda x: x.isNotNull()), F.lit(1))
+    else:
+        first = F.lit(None).cast("struct<check:string,column:string,value:string>")
+    stage2 = stage1.select(*[final[c].alias(c) for c in out.columns], first.alias(FAILURE_COLUMN))
+    return stage2.select(*out.columns,
+                         F.col(FAILURE_COLUMN)["check"].alias("failed_step"),
+                         F.col(FAILURE_COLUMN)["column"].alias("failed_column"),
+                         F.col(FAILURE_COLUMN)["value"].alias("failed_value"))
 
 
 def validation_report(flagged: DataFrame, spec: TransformSpec) -> DataFrame:

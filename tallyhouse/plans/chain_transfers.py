@@ -96,9 +96,11 @@ def window_predicate(change_columns: Sequence[str], sdt: datetime | Column, edt:
     hi = edt if isinstance(edt, Column) else F.lit(edt).cast("timestamp")
     cond = None
     for c in change_columns:
-        part = F.col(c).between(lo, hi)
+        part = (F.col(c) >= lo) & (F.col(c) <= hi)
         cond = part if cond is None else (cond | part)
-    return F.coalesce(cond, F.lit(False))
+    # No NULL wrapper: a filter already drops NULL, and a bare OR of ranges is what the
+    # Parquet reader can push down.
+    return cond
 
 
 def extract_window(source: DataFrame, sdt: datetime, edt: datetime,

@@ -88,6 +88,14 @@ class LoadRunner:
         self.target = target
         self.ledger = ledger
         self.root = root.rstrip("/")
+        self._cleaned: DataFrame | None = None
+
+    def cleaned(self) -> DataFrame:
+        """The source with the cleaning spec applied, built once per runner; each run adds
+        its window filter on top, which Catalyst pushes through the projection into the scan."""
+        if self._cleaned is None:
+            self._cleaned = clean_with_flags(self.source, self.target.spec, ROW_CHECKS)
+        return self._cleaned
 
     # -- target versions -------------------------------------------------------------
     def current(self) -> DataFrame:
@@ -128,8 +136,7 @@ class LoadRunner:
 
     def stage(self, run_key: int, sdt: datetime, edt: datetime) -> DataFrame:
         """Extract and clean the window, write it to the run's staging folder, read it back."""
-        batch = self.source.where(window_predicate(self.target.change_columns, utc(sdt), utc(edt)))
-        flagged = clean_with_flags(batch, self.target.spec, ROW_CHECKS)
+        flagged = self.cleaned().where(window_predicate(self.target.change_columns, utc(sdt), utc(edt)))
         path = f"{self.root}/_staging/run={run_key}-{uuid.uuid4().hex[:8]}"
         flagged.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
