@@ -60,9 +60,19 @@ def latest_delivery(trades: DataFrame) -> DataFrame:
     return latest_per_key(trades, ["trade_id"], ["ingested_at"])
 
 
-def resolve_trades(trades: DataFrame) -> DataFrame:
-    """Latest delivery per trade, cancelled trades dropped, codes trimmed and upper-cased."""
-    return (latest_delivery(trades)
+# Trade columns the revenue fact and its reports read.
+FACT_INPUT_COLUMNS = ("trade_id", "account_ref", "symbol", "side", "quantity", "price", "commission",
+                      "currency", "venue", "status", "executed_at", "ingested_at")
+
+
+def resolve_trades(trades: DataFrame, columns=FACT_INPUT_COLUMNS) -> DataFrame:
+    """Latest delivery per trade, cancelled trades dropped, codes trimmed and upper-cased.
+
+    Only ``columns`` are carried through the per-trade aggregate, so the scan reads
+    just those (the aggregate packs its columns into one struct, which Catalyst cannot
+    prune afterwards).
+    """
+    return (latest_delivery(trades.select(*columns))
             .where(F.col("status") != "CANCELLED")
             .withColumns({c: F.upper(strip_whitespace(c)) for c in ("symbol", "account_ref", "side")})
             .withColumn("trade_date", F.to_date("executed_at")))
@@ -168,6 +178,9 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- staging fact, fact, reports --------------------------------------------------------
 
 GRAIN = ["trade_date", "account_ref", "symbol", "currency"]
+# Columns the fact needs from each resolved trade (rejects keep them too).
+FACT_COLUMNS = ("trade_id", "account_ref", "symbol", "side", "quantity", "price", "commission", "currency",
+                "status", "executed_at", "ingested_at")
 
 
 def grain_aggregate(trades: DataFrame, buy_sell: bool = False) -> list:
@@ -188,7 +201,8 @@ def grain_aggregate(trades: DataFrame, buy_sell: bool = False) -> list:
 
 def staging_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved trades aggregated at (day, account, symbol, currency), staged and checked."""
-    staged = resolve_trades(_trades(spark, data_dir)).groupBy(*GRAIN).agg(*grain_aggregate(None, buy_sell=True))
+    staged = (resolve_trades(_trades(spark, data_dir), FACT_COLUMNS)
+              .groupBy(*GRAIN).agg(*grain_aggregate(None, buy_sell=True)))
     path = new_work_dir(spark, "staging_fact_grain") + "/staging"
     staged.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
@@ -242,7 +256,8 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue fact with instrument keys and USD commission; orphans written to a reject
     table; fact written partitioned by trade date and read back."""
-    resolved = with_commission_usd(resolve_trades(_trades(spark, data_dir)), read_table(spark, data_dir, "fx_rates"))
+    trades = _trades(spark, data_dir)
+    resolved = with_commission_usd(resolve_trades(trades, FACT_COLUMNS), read_table(spark, data_dir, "fx_rates"))
     fact, rejects = build_fact(resolved, read_table(spark, data_dir, "instruments"))
     work = new_work_dir(spark, "fact_load")
     rejects.write.parquet(f"{work}/rejects")
@@ -259,7 +274,7 @@ def fact_replace_dates(spark: SparkSession, data_dir: str,
     instruments = read_table(spark, data_dir, "instruments")
     before = trades.where(F.col("ingested_at") < ts_lit(cutoff))
     work = new_work_dir(spark, "fact_replace_dates")
-    initial, _ = build_fact(with_commission_usd(resolve_trades(before), fx), instruments)
+    initial, _ = build_fact(with_commission_usd(resolve_trades(before, FACT_COLUMNS), fx), instruments)
     write_fact(initial, f"{work}/fact")
     batch = trades.where(F.col("ingested_at") >= ts_lit(cutoff))
     # Dates of the batch rows and of earlier deliveries of the same trades.
@@ -267,7 +282,7 @@ def fact_replace_dates(spark: SparkSession, data_dir: str,
     affected = (trades.join(touched_ids, "trade_id", "left_semi")
                 .select(F.to_date("executed_at").alias("trade_date")).distinct())
     affected = sized_broadcast(affected)
-    resolved_all = resolve_trades(trades).join(affected, "trade_date", "left_semi")
+    resolved_all = resolve_trades(trades, FACT_COLUMNS).join(affected, "trade_date", "left_semi")
     rebuilt, _ = build_fact(with_commission_usd(resolved_all, fx), instruments)
     write_fact(rebuilt, f"{work}/fact", mode="overwrite")
     return read_fact(spark, f"{work}/fact")
@@ -292,7 +307,10 @@ def agg_cumulative_revenue(spark: SparkSession, data_dir: str,
                            first_day: str = "2025-01-01", last_day: str = "2025-12-31") -> DataFrame:
     """Daily and running USD commission per trading venue for every day of the range,
     days without revenue included."""
-    resolved = with_commission_usd(resolve_trades(_trades(spark, data_dir)), read_table(spark, data_dir, "fx_rates"))
+    needed = ("trade_id", "venue", "commission", "currency", "status", "executed_at", "ingested_at",
+              "symbol", "account_ref", "side")
+    resolved = with_commission_usd(resolve_trades(_trades(spark, data_dir), needed),
+                                   read_table(spark, data_dir, "fx_rates"))
     sourced = resolved.withColumn("source", F.coalesce(F.upper(strip_whitespace("venue")), F.lit("UNKNOWN")))
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
     daily = (sourced.where(F.col("trade_date").between(lo, hi))
