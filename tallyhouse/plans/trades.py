@@ -265,6 +265,31 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact(spark, f"{work}/fact")
 
 
+FACT_TABLE = "warehouse.fact_share_revenue"
+
+
+def register_fact_table(spark: SparkSession, name: str, location: str) -> None:
+    """Register the date-partitioned fact folder as an external catalog table."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def replace_fact_dates(spark: SparkSession, table: str, rebuilt: DataFrame, affected: DataFrame) -> None:
+    """Replace the ``affected`` trade_date partitions of ``table`` with ``rebuilt`` rows.
+
+    Dates present in ``rebuilt`` are overwritten with dynamic partition overwrite; an
+    affected date left without rows is dropped from the table. Other dates are untouched.
+    """
+    data_cols = [f.name for f in FACT_SCHEMA.fields if f.name != "trade_date"]
+    rebuilt.select(*data_cols, "trade_date").repartition("trade_date").write.insertInto(table, overwrite=True)
+    # One row per affected date: bounded by the calendar, safe to bring to the driver.
+    emptied = affected.join(rebuilt.select("trade_date").distinct(), "trade_date", "left_anti").collect()
+    for row in emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (trade_date = DATE'{row['trade_date'].isoformat()}')")
+
+
 def fact_replace_dates(spark: SparkSession, data_dir: str,
                        cutoff: datetime = datetime(2025, 10, 1, tzinfo=timezone.utc)) -> DataFrame:
     """Fact built from trades delivered before ``cutoff``; then only the trade dates touched
@@ -276,6 +301,7 @@ def fact_replace_dates(spark: SparkSession, data_dir: str,
     work = new_work_dir(spark, "fact_replace_dates")
     initial, _ = build_fact(with_commission_usd(resolve_trades(before, FACT_COLUMNS), fx), instruments)
     write_fact(initial, f"{work}/fact")
+    register_fact_table(spark, FACT_TABLE, f"{work}/fact")
     batch = trades.where(F.col("ingested_at") >= ts_lit(cutoff))
     # Dates of the batch rows and of earlier deliveries of the same trades.
     touched_ids = batch.select("trade_id").distinct()
@@ -284,8 +310,8 @@ def fact_replace_dates(spark: SparkSession, data_dir: str,
     affected = sized_broadcast(affected)
     resolved_all = resolve_trades(trades, FACT_COLUMNS).join(affected, "trade_date", "left_semi")
     rebuilt, _ = build_fact(with_commission_usd(resolved_all, fx), instruments)
-    write_fact(rebuilt, f"{work}/fact", mode="overwrite")
-    return read_fact(spark, f"{work}/fact")
+    replace_fact_dates(spark, FACT_TABLE, rebuilt, affected)
+    return spark.table(FACT_TABLE).select(*[f.name for f in FACT_SCHEMA.fields])
 
 
 REVENUE_VIEW = "revenue_daily_usd"
