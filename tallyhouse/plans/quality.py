@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions import is_valid_json, parse_date_text, parse_float_strict, parse_int_strict
 from tallyhouse.operators.quality import daily_volume_anomalies, freshness, missing_days
-from tallyhouse.plans.chain_transfers import clean_chain_tx, window_predicate, CHANGE_COLUMNS
+from tallyhouse.plans.chain_transfers import CHANGE_COLUMNS, clean_chain_tx, window_predicate
 from tallyhouse.plans.ledger import ts_lit, utc
-from tallyhouse.plans.loading import DEFAULT_EDT, DEFAULT_NOW, DEFAULT_SDT, cdc_window_extract, run_series
+from tallyhouse.plans.loading import DEFAULT_NOW, DEFAULT_SDT, cdc_window_extract, run_series
 from tallyhouse.sources.tables import read_table
 
 
@@ -157,5 +156,3 @@ def late_arrivals(spark: SparkSession, data_dir: str, sdt: datetime = DEFAULT_SD
                     F.datediff(F.to_date("source_created_at"), F.col("event_date")).cast("int").alias("days_late"))
             .distinct())
 
-
-__all__ = ["DEFAULT_EDT", "T"]

@@ -14,7 +14,7 @@ from tallyhouse.plans.oracles import ORACLE_SQL
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import jobs as streaming
-from tests.compare import duckdb_rows, normalized, spark_rows
+from tests.compare import duckdb_rows
 
 
 @pytest.fixture(scope="module")
