@@ -147,3 +147,51 @@ def test_windowed_volume_and_load_do_not_depend_on_micro_batches(spark, mid_dir)
     single_load = streaming.stream_incremental_load(spark, mid_dir).select(*cols)
     assert many_load.exceptAll(single_load).count() == 0 and single_load.exceptAll(many_load).count() == 0
     assert load.current().groupBy("chain_transfers_key").count().where("count > 1").count() == 0
+
+
+def test_load_series_matches_brute_force_replay(spark, mid_dir):
+    from datetime import datetime, timedelta, timezone
+
+    now = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    cols, rows = duckdb_rows(ORACLE_SQL["apply_transform_spec"], mid_dir)
+    cleaned = [dict(zip(cols, r)) for r in rows]
+    qcols, qrows = duckdb_rows(ORACLE_SQL["quarantine_bad_rows"], mid_dir)
+    failing = {dict(zip(qcols, r))["id"] for r in qrows}
+    scols, srows = duckdb_rows("SELECT forced_sdt, max_days_to_load FROM load_specs "
+                               "WHERE target_table = 'warehouse.chain_transfers'", mid_dir)
+    forced, days = srows[0]
+    start = datetime(forced.year, forced.month, forced.day, tzinfo=timezone.utc)
+
+    def in_window(r, lo, hi):
+        return any(v is not None and lo <= v <= hi for v in (r["source_created_at"], r["source_updated_at"]))
+
+    target: dict[str, dict] = {}
+    next_key, run, mark, last = 1, 0, None, None
+    while True:
+        sdt = start if mark is None else mark
+        edt = sdt + timedelta(days=days) if mark is None else min(now, sdt + timedelta(days=days))
+        if sdt >= now or (sdt, edt) == last:
+            break
+        run += 1
+        last = (sdt, edt)
+        batch = [r for r in cleaned if in_window(r, sdt, edt)]
+        hashes = [r["tax_hash"] for r in batch]
+        if any(r["id"] in failing for r in batch) or len(hashes) != len(set(hashes)):
+            break
+        values = [v for r in batch for v in (r["source_created_at"], r["source_updated_at"])]
+        mark = min(max(values), edt) if batch else sdt
+        for r in sorted(batch, key=lambda r: r["tax_hash"]):
+            old = target.get(r["tax_hash"])
+            key = old["chain_transfers_key"] if old else None
+            if key is None:
+                key, next_key = next_key, next_key + 1
+            target[r["tax_hash"]] = {**r, "chain_transfers_key": key, "etl_runs_key": run}
+        # Keys of a run are handed out in tax_hash order above every earlier key.
+    got = {r["tax_hash"]: r.asDict() for r in loading.load_until_now(spark, mid_dir).collect()}
+    assert set(got) == set(target)
+    for h, want in target.items():
+        g = got[h]
+        assert g["etl_runs_key"] == want["etl_runs_key"], h
+        assert g["chain_transfers_key"] == want["chain_transfers_key"], h
+        assert g["id"] == want["id"] and g["raw_number_value"] == want["raw_number_value"], h
+        assert g["event_date"] == want["event_date"] and g["ethereum_amount"] == want["ethereum_amount"], h
