@@ -149,9 +149,11 @@ def merge_with_audit(target: DataFrame, batch: DataFrame, table: TargetTable, ru
     if table.surrogate_key:
         base = max_key(target, table.surrogate_key)
         matched = stamped.where(F.col(table.surrogate_key).isNotNull())
-        fresh = assign_dense_keys(stamped.where(F.col(table.surrogate_key).isNull())
-                                  .drop(table.surrogate_key), keys, table.surrogate_key, base)
-        stamped = matched.unionByName(fresh)
+        unmatched = stamped.where(F.col(table.surrogate_key).isNull()).drop(table.surrogate_key)
+        # Keys are numbered on the business key column alone (that is all the checkpoint
+        # holds) and joined back to the new rows.
+        new_keys = assign_dense_keys(unmatched.select(*keys), keys, table.surrogate_key, base)
+        stamped = matched.unionByName(unmatched.join(new_keys, keys))
     columns = [f.name for f in table.schema.fields]
     kept = target.join(keys_side(batch, keys, batch_rows), keys, "left_anti").select(*columns)
     return kept.unionByName(stamped.select(*columns))

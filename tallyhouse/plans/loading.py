@@ -337,8 +337,8 @@ def backfill(spark: SparkSession, data_dir: str, start: datetime = datetime(2025
               .groupBy("tax_hash").agg(F.max_by(F.struct(*[F.col(c) for c in exploded.columns]),
                                                  "window_no").alias("r"))
               .select("r.*"))
-    keyed = assign_dense_keys(latest.drop("failed_step", "failed_column", "failed_value"),
-                              ["tax_hash"], "chain_transfers_key", 0)
+    rows = latest.drop("failed_step", "failed_column", "failed_value")
+    keyed = rows.join(assign_dense_keys(rows.select("tax_hash"), ["tax_hash"], "chain_transfers_key", 0), "tax_hash")
     target = keyed.select(*[F.col(c) for c in keyed.columns],
                           (F.col("window_no") + F.lit(first_key)).cast("long").alias("etl_runs_key"),
                           now_col.alias("created_at"), now_col.alias("modified_at"))
