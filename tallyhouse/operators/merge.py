@@ -130,12 +130,16 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
 
 def merge_with_audit(target: DataFrame, batch: DataFrame, table: TargetTable, run_key: int,
-                     now: datetime, batch_rows: int | None = None) -> DataFrame:
+                     now: datetime, batch_rows: int | None = None, base_key: int | None = None,
+                     stats: dict | None = None) -> DataFrame:
     """Upsert with audit columns.
 
     Every batch row gets ``run_key`` and ``modified_at = now``. A matched row keeps the
     target's surrogate key and ``created_at``; a new key gets ``created_at = now`` and a
-    new surrogate key above every existing one. There is no changed-row test.
+    new surrogate key above every existing one (``base_key`` when the caller knows the
+    largest existing key, which saves scanning the target's key column). There is no
+    changed-row test. When ``stats`` is given, ``stats["max_key"]`` receives the largest
+    surrogate key of the result (counted from the new keys only).
     """
     keys = list(table.business_key)
     now_col = F.lit(now).cast("timestamp")
@@ -147,12 +151,14 @@ def merge_with_audit(target: DataFrame, batch: DataFrame, table: TargetTable, ru
                .withColumn(table.modified_column, now_col)
                .withColumn(table.run_key_column, F.lit(run_key).cast("long")))
     if table.surrogate_key:
-        base = max_key(target, table.surrogate_key)
+        base = base_key if base_key is not None else max_key(target, table.surrogate_key)
         matched = stamped.where(F.col(table.surrogate_key).isNotNull())
         unmatched = stamped.where(F.col(table.surrogate_key).isNull()).drop(table.surrogate_key)
         # Keys are numbered on the business key column alone (that is all the checkpoint
         # holds) and joined back to the new rows.
         new_keys = assign_dense_keys(unmatched.select(*keys), keys, table.surrogate_key, base)
+        if stats is not None:
+            stats["max_key"] = base + new_keys.count()
         stamped = matched.unionByName(unmatched.join(new_keys, keys))
     columns = [f.name for f in table.schema.fields]
     kept = target.join(keys_side(batch, keys, batch_rows), keys, "left_anti").select(*columns)

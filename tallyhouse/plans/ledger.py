@@ -29,6 +29,7 @@ LEDGER_COLUMNS = tuple(f.name for f in LEDGER_SCHEMA.fields)
 # lives, and the order of events.
 EVENT_SCHEMA = T.StructType(list(LEDGER_SCHEMA.fields) + [
     T.StructField("target_location", T.StringType()),
+    T.StructField("target_max_key", T.LongType()),
     T.StructField("event_seq", T.LongType()),
 ])
 
@@ -146,6 +147,7 @@ class Ledger:
             parts.append(self.history.select(
                 *[F.col(c).cast(LEDGER_SCHEMA[c].dataType) for c in LEDGER_COLUMNS],
                 F.lit(None).cast("string").alias("target_location"),
+                F.lit(None).cast("long").alias("target_max_key"),
                 F.lit(0).cast("long").alias("event_seq")))
         try:
             parts.append(self.spark.read.schema(EVENT_SCHEMA).parquet(self.path))
@@ -163,7 +165,7 @@ class Ledger:
 
     def state(self, with_location: bool = False) -> DataFrame:
         """Current state of every run: its latest event."""
-        cols = list(LEDGER_COLUMNS) + (["target_location"] if with_location else [])
+        cols = list(LEDGER_COLUMNS) + (["target_location", "target_max_key"] if with_location else [])
         latest = (self._events().groupBy("etl_runs_key")
                   .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), "event_seq").alias("r")))
         return latest.select("r.*")
@@ -194,11 +196,18 @@ class Ledger:
 
     def current_location(self, target_table: str) -> str | None:
         """Location of the target's committed version: newest Complete run that wrote one."""
+        return self.committed(target_table)[0]
+
+    def committed(self, target_table: str) -> tuple[str | None, int]:
+        """(location, largest surrogate key) of the target's committed version, in one pass."""
         row = (self.state(with_location=True)
                .where((F.col("target_table") == target_table) & (F.col("status") == "Complete")
                       & F.col("target_location").isNotNull())
-               .agg(F.max_by("target_location", "etl_runs_key").alias("loc")).first())
-        return row["loc"] if row else None
+               .agg(F.max_by(F.struct("target_location", "target_max_key"), "etl_runs_key").alias("v"))
+               .first())
+        if row is None or row["v"] is None:
+            return None, 0
+        return row["v"]["target_location"], int(row["v"]["target_max_key"] or 0)
 
     def open_run(self, run_key: int, load_type: str, sources: str, target_table: str,
                  sdt: datetime, edt: datetime, now: datetime, script_version: str = "1.0.0",
@@ -211,7 +220,8 @@ class Ledger:
 
     def close_run(self, run_key: int, status: str, now: datetime, num_of_records: int | None = None,
                   prev_max_date: datetime | None = None, data_min_date: datetime | None = None,
-                  data_max_date: datetime | None = None, target_location: str | None = None) -> None:
+                  data_max_date: datetime | None = None, target_location: str | None = None,
+                  target_max_key: int | None = None) -> None:
         opened = self.state().where(F.col("etl_runs_key") == run_key)
         closed = opened.select(
             *[c for c in LEDGER_COLUMNS if c not in {
@@ -225,6 +235,7 @@ class Ledger:
             ts_lit(now).alias("script_execution_end_time"),
             ts_lit(now).alias("modified_at"),
             F.lit(target_location).cast("string").alias("target_location"),
+            F.lit(target_max_key).cast("long").alias("target_max_key"),
         )
         self.append(closed)
 

@@ -99,10 +99,14 @@ class LoadRunner:
 
     # -- target versions -------------------------------------------------------------
     def current(self) -> DataFrame:
-        location = self.ledger.current_location(self.target.table.name)
+        return self._committed()[0]
+
+    def _committed(self) -> tuple[DataFrame, int]:
+        """The committed target version and its largest surrogate key (from the ledger)."""
+        location, top_key = self.ledger.committed(self.target.table.name)
         if location is None:
-            return self.target.table.empty(self.spark)
-        return self.spark.read.schema(self.target.table.schema).parquet(location)
+            return self.target.table.empty(self.spark), 0
+        return self.spark.read.schema(self.target.table.schema).parquet(location), top_key
 
     # -- one run ---------------------------------------------------------------------
     def run(self, now: datetime, load_type: str, spec_row: dict | None = None, run_key: int | None = None,
@@ -171,10 +175,14 @@ class LoadRunner:
             self.ledger.close_run(run_key, "Complete", now, 0, prev_mark, sdt, sdt)
             return RunResult(run_key, "Complete", sdt, edt, 0, sdt, sdt, prev_mark)
         batch = staged.drop("failed_step", "failed_column", "failed_value")
-        merged = merge_with_audit(self.current(), batch, self.target.table, run_key, now, batch_rows=rows)
+        current, top_key = self._committed()
+        stats: dict = {}
+        merged = merge_with_audit(current, batch, self.target.table, run_key, now, batch_rows=rows,
+                                  base_key=top_key, stats=stats)
         location = f"{self.root}/v{run_key}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(location)
-        self.ledger.close_run(run_key, "Complete", now, rows, prev_mark, lo, hi, target_location=location)
+        self.ledger.close_run(run_key, "Complete", now, rows, prev_mark, lo, hi, target_location=location,
+                              target_max_key=stats.get("max_key"))
         return RunResult(run_key, "Complete", sdt, edt, rows, lo, hi, prev_mark, location)
 
     # -- series ----------------------------------------------------------------------
