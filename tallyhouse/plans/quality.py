@@ -12,6 +12,8 @@ from tallyhouse.operators.quality import daily_volume_anomalies, freshness, miss
 from tallyhouse.plans.chain_transfers import CHANGE_COLUMNS, clean_chain_tx, window_predicate
 from tallyhouse.plans.ledger import ts_lit, utc
 from tallyhouse.plans.loading import DEFAULT_NOW, DEFAULT_SDT, cdc_window_extract, run_series
+from tallyhouse.operators.partitions import register_partitioned_table, replace_partitions
+from tallyhouse.session import new_work_dir
 from tallyhouse.sources.tables import read_table
 
 
@@ -144,15 +146,47 @@ def ledger_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
              "mean_seconds", "last_run_start"))
 
 
+DAILY_TRANSFER_TABLE = "warehouse.fact_daily_transfers"
+
+
+def daily_transfer_fact(cleaned: DataFrame) -> DataFrame:
+    """Daily transfer volume per event date and called contract from cleaned rows (one row
+    per source row id), partitioned by event_date when stored."""
+    return (cleaned.where(F.col("event_date").isNotNull()).dropDuplicates(["id"])
+            .groupBy(F.coalesce("contract_address", F.lit("plain")).alias("contract"), "event_date")
+            .agg(F.count(F.lit(1)).alias("transfers"),
+                 F.sum("ethereum_amount").cast("decimal(38,18)").alias("amount")))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, sdt: datetime = DEFAULT_SDT,
                   days: int = 30) -> DataFrame:
-    """Cleaned rows of the window whose event date lies before the window's first day."""
+    """Cleaned rows of the window whose event date lies before the window's first day.
+
+    The daily transfer fact loaded from rows changed before the window is stored
+    partitioned by event_date; the event dates of the late rows are then rebuilt from all
+    rows changed up to the window's end and only those partitions are replaced.
+    """
     sdt = utc(sdt)
     edt = sdt + timedelta(days=days)
-    batch = read_table(spark, data_dir, "chain_tx").where(window_predicate(CHANGE_COLUMNS, sdt, edt))
-    cleaned = clean_chain_tx(batch).where(F.col("failed_step").isNull())
-    return (cleaned.where(F.col("event_date") < F.lit(sdt.date()))
+    source = read_table(spark, data_dir, "chain_tx")
+    cleaned_all = clean_chain_tx(source).where(F.col("failed_step").isNull())
+    batch = cleaned_all.where(window_predicate(CHANGE_COLUMNS, sdt, edt))
+    late = (batch.where(F.col("event_date") < F.lit(sdt.date()))
             .select("id", "tax_hash", "event_date", "source_created_at",
                     F.datediff(F.to_date("source_created_at"), F.col("event_date")).cast("int").alias("days_late"))
             .distinct())
+    work = new_work_dir(spark, "late_arrivals")
+    path = f"{work}/late_rows"
+    late.write.parquet(path)
+    late = spark.read.parquet(path)
+    # The fact as loaded before the window, then its late event dates replaced.
+    before = cleaned_all.where(F.greatest(*[F.col(c) for c in CHANGE_COLUMNS]) < F.lit(sdt))
+    daily_transfer_fact(before).repartition("event_date").write.partitionBy("event_date").parquet(f"{work}/fact")
+    register_partitioned_table(spark, DAILY_TRANSFER_TABLE, f"{work}/fact")
+    affected = late.select("event_date").distinct()
+    upto = cleaned_all.where(F.least(*[F.col(c) for c in CHANGE_COLUMNS]) <= F.lit(edt))
+    # Distinct event dates: bounded by the calendar, so broadcasting them is safe.
+    rebuilt = daily_transfer_fact(upto.join(F.broadcast(affected), "event_date", "left_semi"))
+    replace_partitions(spark, DAILY_TRANSFER_TABLE, rebuilt, affected, "event_date")
+    return late
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tallyhouse.errors import DataValidationError
 from tallyhouse.functions import strip_whitespace
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.partitions import register_partitioned_table, replace_partitions
 from tallyhouse.operators.merge import (
     TargetTable,
     assign_dense_keys,
@@ -270,24 +271,13 @@ FACT_TABLE = "warehouse.fact_share_revenue"
 
 def register_fact_table(spark: SparkSession, name: str, location: str) -> None:
     """Register the date-partitioned fact folder as an external catalog table."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    register_partitioned_table(spark, name, location)
 
 
 def replace_fact_dates(spark: SparkSession, table: str, rebuilt: DataFrame, affected: DataFrame) -> None:
-    """Replace the ``affected`` trade_date partitions of ``table`` with ``rebuilt`` rows.
-
-    Dates present in ``rebuilt`` are overwritten with dynamic partition overwrite; an
-    affected date left without rows is dropped from the table. Other dates are untouched.
-    """
-    data_cols = [f.name for f in FACT_SCHEMA.fields if f.name != "trade_date"]
-    rebuilt.select(*data_cols, "trade_date").repartition("trade_date").write.insertInto(table, overwrite=True)
-    # One row per affected date: bounded by the calendar, safe to bring to the driver.
-    emptied = affected.join(rebuilt.select("trade_date").distinct(), "trade_date", "left_anti").collect()
-    for row in emptied:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (trade_date = DATE'{row['trade_date'].isoformat()}')")
+    """Replace the ``affected`` trade_date partitions of ``table`` with ``rebuilt`` rows;
+    dates left without rows are dropped, other dates are untouched."""
+    replace_partitions(spark, table, rebuilt, affected, "trade_date")
 
 
 def fact_replace_dates(spark: SparkSession, data_dir: str,
