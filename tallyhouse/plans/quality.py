@@ -158,6 +158,15 @@ def daily_transfer_fact(cleaned: DataFrame) -> DataFrame:
                  F.sum("ethereum_amount").cast("decimal(38,18)").alias("amount")))
 
 
+def daily_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transfer fact: transfers and amount per event date and called contract from the
+    rows that pass cleaning, stored partitioned by event_date and read back."""
+    cleaned = clean_chain_tx(read_table(spark, data_dir, "chain_tx")).where(F.col("failed_step").isNull())
+    path = new_work_dir(spark, "daily_transfers") + "/fact"
+    daily_transfer_fact(cleaned).repartition("event_date").write.partitionBy("event_date").parquet(path)
+    return spark.read.parquet(path).select("event_date", "contract", "transfers", "amount")
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, sdt: datetime = DEFAULT_SDT,
                   days: int = 30) -> DataFrame:
     """Cleaned rows of the window whose event date lies before the window's first day.
