@@ -39,6 +39,8 @@ class TargetTable:
     run_key_column: str = "etl_runs_key"
     created_column: str = "created_at"
     modified_column: str = "modified_at"
+    # Storage partitioning: (column name, SQL expression over the target's columns).
+    partition_by: tuple[str, str] | None = None
 
     @property
     def managed_columns(self) -> tuple[str, ...]:

@@ -84,6 +84,8 @@ CHAIN_TRANSFERS = TargetTable(
     schema=TARGET_SCHEMA,
     business_key=("tax_hash",),
     surrogate_key="chain_transfers_key",
+    # Stored by creation month: incremental loads touch recent months only.
+    partition_by=("created_month", "date_format(source_created_at, 'yyyy-MM')"),
 )
 
 

@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigError, DataValidationError
-from tallyhouse.operators.merge import TargetTable, merge_with_audit
+from tallyhouse.operators.merge import TargetTable, keys_side, merge_with_audit
 from tallyhouse.operators.transform import ROW_CHECKS, TransformSpec, clean_with_flags, first_failure
 from tallyhouse.plans.chain_transfers import window_predicate
 from tallyhouse.plans.ledger import Ledger, from_micros, utc
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.operators.checks import surplus_rows
 
 
@@ -68,6 +69,55 @@ def batch_measure(batch: DataFrame, change_columns: tuple[str, ...], sdt: dateti
     )
 
 
+class TargetVersions:
+    """Committed versions of a target as recorded in the ledger.
+
+    Partitioned targets (``partition_by`` set) are stored as manifests over shared
+    partition folders and a merge rewrites only the partitions it touches; other targets
+    are written whole, one folder per version.
+    """
+
+    def __init__(self, spark: SparkSession, table: TargetTable, ledger: Ledger, root: str):
+        self.spark = spark
+        self.table = table
+        self.ledger = ledger
+        self.root = root.rstrip("/")
+        self.store = VersionedTable(spark, table, self.root) if table.partition_by else None
+
+    def committed(self) -> tuple[DataFrame, int, str | None]:
+        """(rows of the committed version, its largest surrogate key, its location)."""
+        location, top_key = self.ledger.committed(self.table.name)
+        if location is None:
+            return self.table.empty(self.spark), 0, None
+        if self.store is not None:
+            return self.store.read(location), top_key, location
+        return self.spark.read.schema(self.table.schema).parquet(location), top_key, location
+
+    def merge(self, batch: DataFrame, run_key: int, now: datetime, rows: int) -> tuple[str, int | None]:
+        """Write the version that upserts ``batch`` (validated, unique keys); returns its
+        location and largest surrogate key. The caller commits it in the ledger."""
+        current, top_key, location = self.committed()
+        stats: dict = {}
+        keys = list(self.table.business_key)
+        if self.store is None:
+            merged = merge_with_audit(current, batch, self.table, run_key, now, batch_rows=rows,
+                                      base_key=top_key, stats=stats)
+            out = f"{self.root}/v{run_key}-{uuid.uuid4().hex[:8]}"
+            merged.write.mode("errorifexists").parquet(out)
+            return out, stats.get("max_key")
+        part = self.store.partition_value()
+        # Touched partitions: those of the batch rows and those holding existing versions
+        # of the batch keys (found from the key and partition columns only).
+        existing = current.select(*keys, part.alias("__p")).join(keys_side(batch, keys, rows), keys, "left_semi")
+        touched_df = batch.select(part.alias("__p")).union(existing.select("__p")).distinct()
+        # One row per partition value: bounded by the calendar.
+        touched = {r[0] for r in touched_df.collect()}
+        scope = self.store.read(location, only=touched)
+        merged = merge_with_audit(scope, batch, self.table, run_key, now, batch_rows=rows,
+                                  base_key=top_key, stats=stats)
+        return self.store.write(location, merged, touched, run_key), stats.get("max_key")
+
+
 @dataclass
 class LoadTarget:
     """Everything a run needs to know about one source -> target load."""
@@ -89,6 +139,7 @@ class LoadRunner:
         self.ledger = ledger
         self.root = root.rstrip("/")
         self._cleaned: DataFrame | None = None
+        self.versions = TargetVersions(spark, target.table, ledger, self.root)
 
     def cleaned(self) -> DataFrame:
         """The source with the cleaning spec applied, built once per runner; each run adds
@@ -99,14 +150,7 @@ class LoadRunner:
 
     # -- target versions -------------------------------------------------------------
     def current(self) -> DataFrame:
-        return self._committed()[0]
-
-    def _committed(self) -> tuple[DataFrame, int]:
-        """The committed target version and its largest surrogate key (from the ledger)."""
-        location, top_key = self.ledger.committed(self.target.table.name)
-        if location is None:
-            return self.target.table.empty(self.spark), 0
-        return self.spark.read.schema(self.target.table.schema).parquet(location), top_key
+        return self.versions.committed()[0]
 
     # -- one run ---------------------------------------------------------------------
     def run(self, now: datetime, load_type: str, spec_row: dict | None = None, run_key: int | None = None,
@@ -175,14 +219,9 @@ class LoadRunner:
             self.ledger.close_run(run_key, "Complete", now, 0, prev_mark, sdt, sdt)
             return RunResult(run_key, "Complete", sdt, edt, 0, sdt, sdt, prev_mark)
         batch = staged.drop("failed_step", "failed_column", "failed_value")
-        current, top_key = self._committed()
-        stats: dict = {}
-        merged = merge_with_audit(current, batch, self.target.table, run_key, now, batch_rows=rows,
-                                  base_key=top_key, stats=stats)
-        location = f"{self.root}/v{run_key}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(location)
+        location, top_key = self.versions.merge(batch, run_key, now, rows)
         self.ledger.close_run(run_key, "Complete", now, rows, prev_mark, lo, hi, target_location=location,
-                              target_max_key=stats.get("max_key"))
+                              target_max_key=top_key)
         return RunResult(run_key, "Complete", sdt, edt, rows, lo, hi, prev_mark, location)
 
     # -- series ----------------------------------------------------------------------

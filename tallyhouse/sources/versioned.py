@@ -1,0 +1,79 @@
+"""Versioned, partitioned target storage.
+
+A version of a target is a manifest: one row per partition value naming the folder that
+holds that partition's rows. A load rewrites only the partitions it touches into a new
+folder and writes a new manifest that points at them and, for every other partition, at
+the previous version's folder. Unchanged partitions are shared between versions, so the
+cost of a load follows the partitions it touches, not the size of the target. The
+manifest becomes current only when the run's ledger row commits its location, so readers
+never see a half-written version.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from tallyhouse.operators.merge import TargetTable
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MANIFEST_SCHEMA = T.StructType([T.StructField("partition_value", T.StringType()),
+                                T.StructField("path", T.StringType())])
+
+
+class VersionedTable:
+    """Partitioned versions of ``table`` below ``root`` (partition column and expression
+    from ``table.partition_by``)."""
+
+    def __init__(self, spark: SparkSession, table: TargetTable, root: str):
+        if table.partition_by is None:
+            raise ValueError(f"{table.name} has no partition expression")
+        self.spark = spark
+        self.table = table
+        self.root = root.rstrip("/")
+        self.column, self.expression = table.partition_by
+
+    def partition_value(self) -> F.Column:
+        return F.expr(self.expression).cast("string")
+
+    def manifest(self, location: str | None) -> dict[str, str]:
+        """Partition value -> folder of a version (one row per partition: bounded by the
+        calendar, read on the driver)."""
+        if location is None:
+            return {}
+        return {r["partition_value"]: r["path"]
+                for r in self.spark.read.schema(MANIFEST_SCHEMA).parquet(location).collect()}
+
+    def read(self, location: str | None, only: set[str] | None = None) -> DataFrame:
+        """The rows of a version (or of some of its partitions), in target column order."""
+        paths = [p for v, p in sorted(self.manifest(location).items()) if only is None or v in only]
+        if not paths:
+            return self.table.empty(self.spark)
+        columns = [f.name for f in self.table.schema.fields]
+        return self.spark.read.schema(self.table.schema).parquet(*paths).select(*columns)
+
+    def write(self, previous: str | None, rewritten: DataFrame, touched: set[str], run_key: int) -> str:
+        """Write the rows of the touched partitions and a manifest for the new version.
+
+        ``rewritten`` holds the complete new content of every touched partition; a touched
+        partition without rows in it is left out of the new version.
+        """
+        data = f"{self.root}/data/v{run_key}-{uuid.uuid4().hex[:8]}"
+        staged = rewritten.withColumn(self.column, self.partition_value())
+        (staged.repartition(self.column).write.partitionBy(self.column).parquet(data))
+        # Partition values actually written (one row each); nothing written leaves no files.
+        try:
+            written = {r[0] for r in self.spark.read.parquet(data).select(self.column).distinct().collect()}
+        except AnalysisException:
+            written = set()
+        entries = {v: p for v, p in self.manifest(previous).items() if v not in touched}
+        for value in written:
+            folder = NULL_PARTITION if value is None else str(value)
+            entries[NULL_PARTITION if value is None else str(value)] = f"{data}/{self.column}={folder}"
+        location = f"{self.root}/manifests/v{run_key}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(sorted(entries.items()), MANIFEST_SCHEMA).coalesce(1).write.parquet(location)
+        return location

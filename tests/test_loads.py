@@ -164,3 +164,25 @@ def test_scd2_output_has_no_overlaps(spark, data_root):
     dim = scd2_dimension(read_table(spark, f"{data_root}/sf0.01", "account_updates"))
     assert overlap_report(dim, "address").count() == 0
     assert dim.groupBy("address").agg(F.count_if("is_current").alias("c")).where("c != 1").count() == 0
+
+
+def test_versions_share_untouched_partitions(spark):
+    from tallyhouse.sources.versioned import VersionedTable
+
+    schema = "k string, v int, sk long, created_at timestamp, modified_at timestamp, etl_runs_key long, month string"
+    table = TargetTable("t", spark.createDataFrame([], schema).schema, ("k",), "sk", partition_by=("p", "month"))
+    store = VersionedTable(spark, table, new_work_dir(spark, "versions"))
+    rows = [("a", 1, 1, ts(1, 1), ts(1, 1), 1, "2024-01"), ("b", 2, 2, ts(1, 1), ts(1, 1), 1, "2024-02"),
+            ("c", 3, 3, ts(1, 1), ts(1, 1), 1, "2024-03")]
+    v1 = store.write(None, spark.createDataFrame(rows, schema), {"2024-01", "2024-02", "2024-03"}, 1)
+    first = store.manifest(v1)
+    # Run 2 rewrites 2024-02 (b changes) and empties 2024-03 (c moved to 2024-02).
+    rewritten = spark.createDataFrame([("b", 20, 2, ts(1, 1), ts(2, 1), 2, "2024-02"),
+                                       ("c", 30, 3, ts(1, 1), ts(2, 1), 2, "2024-02")], schema)
+    v2 = store.write(v1, rewritten, {"2024-02", "2024-03"}, 2)
+    second = store.manifest(v2)
+    assert second["2024-01"] == first["2024-01"]
+    assert second["2024-02"] != first["2024-02"] and "2024-03" not in second
+    got = sorted((r["k"], r["v"]) for r in store.read(v2).collect())
+    assert got == [("a", 1), ("b", 20), ("c", 30)]
+    assert sorted((r["k"], r["v"]) for r in store.read(v1).collect()) == [("a", 1), ("b", 2), ("c", 3)]
