@@ -36,6 +36,8 @@ class VersionedTable:
         self.table = table
         self.root = root.rstrip("/")
         self.column, self.expression = table.partition_by
+        # Manifests never change once written, so each is read at most once.
+        self._manifests: dict[str, dict[str, str]] = {}
 
     def partition_value(self) -> F.Column:
         return F.expr(self.expression).cast("string")
@@ -45,8 +47,10 @@ class VersionedTable:
         calendar, read on the driver)."""
         if location is None:
             return {}
-        return {r["partition_value"]: r["path"]
-                for r in self.spark.read.schema(MANIFEST_SCHEMA).parquet(location).collect()}
+        if location not in self._manifests:
+            self._manifests[location] = {r["partition_value"]: r["path"]
+                                         for r in self.spark.read.schema(MANIFEST_SCHEMA).parquet(location).collect()}
+        return dict(self._manifests[location])
 
     def read(self, location: str | None, only: set[str] | None = None) -> DataFrame:
         """The rows of a version (or of some of its partitions), in target column order."""
@@ -76,4 +80,5 @@ class VersionedTable:
             entries[NULL_PARTITION if value is None else str(value)] = f"{data}/{self.column}={folder}"
         location = f"{self.root}/manifests/v{run_key}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame(sorted(entries.items()), MANIFEST_SCHEMA).coalesce(1).write.parquet(location)
+        self._manifests[location] = dict(entries)
         return location
