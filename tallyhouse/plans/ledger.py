@@ -140,6 +140,7 @@ class Ledger:
         self.spark = spark
         self.path = path
         self.history = history
+        self._last_seq = 0
 
     def _events(self) -> DataFrame:
         parts = []
@@ -172,7 +173,10 @@ class Ledger:
 
     def append(self, rows: DataFrame) -> None:
         """Append event rows (ledger columns; location optional) as one committed write."""
-        seq = time.time_ns() // 1000
+        # Event order: wall-clock microseconds, kept strictly increasing for this writer even
+        # if the clock steps back (one writer per ledger).
+        seq = max(time.time_ns() // 1000, self._last_seq + 1)
+        self._last_seq = seq
         cols = []
         for f in EVENT_SCHEMA.fields:
             if f.name == "event_seq":
