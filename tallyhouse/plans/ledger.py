@@ -141,6 +141,8 @@ class Ledger:
         self.path = path
         self.history = history
         self._last_seq = 0
+        # Rows this writer opened, so closing them needs no ledger read.
+        self._opened: dict[int, tuple] = {}
 
     def _events(self) -> DataFrame:
         parts = []
@@ -216,17 +218,19 @@ class Ledger:
     def open_run(self, run_key: int, load_type: str, sources: str, target_table: str,
                  sdt: datetime, edt: datetime, now: datetime, script_version: str = "1.0.0",
                  environment: str = "production", target_database: str = "dwh") -> None:
-        row = self.spark.createDataFrame([(
-            run_key, load_type, sources, script_version, environment, target_database, target_table,
-            "In Progress", utc(sdt), utc(edt), utc(now), utc(now), None, None, None, None, None, utc(now),
-        )], LEDGER_SCHEMA)
-        self.append(row)
+        values = (run_key, load_type, sources, script_version, environment, target_database, target_table,
+                  "In Progress", utc(sdt), utc(edt), utc(now), utc(now), None, None, None, None, None, utc(now))
+        self.append(self.spark.createDataFrame([values], LEDGER_SCHEMA))
+        self._opened[run_key] = values
 
     def close_run(self, run_key: int, status: str, now: datetime, num_of_records: int | None = None,
                   prev_max_date: datetime | None = None, data_min_date: datetime | None = None,
                   data_max_date: datetime | None = None, target_location: str | None = None,
                   target_max_key: int | None = None) -> None:
-        opened = self.state().where(F.col("etl_runs_key") == run_key)
+        if run_key in self._opened:
+            opened = self.spark.createDataFrame([self._opened.pop(run_key)], LEDGER_SCHEMA)
+        else:
+            opened = self.state().where(F.col("etl_runs_key") == run_key)
         closed = opened.select(
             *[c for c in LEDGER_COLUMNS if c not in {
                 "status", "num_of_records", "prev_max_date", "data_min_date", "data_max_date",
