@@ -69,3 +69,45 @@ def test_float_parser_matches_reference(spark, texts):
     for (gv, gb), (wv, wb) in zip(got, want):
         assert gb == wb
         assert (gv is None and wv is None) or math.isclose(gv, wv, rel_tol=0, abs_tol=0) or gv == wv
+
+
+keys = st.text("abcdef", min_size=1, max_size=2)
+values = st.one_of(st.none(), st.integers(-5, 5))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(keys, values, max_size=12), st.dictionaries(keys, values, max_size=12))
+def test_upsert_matches_dictionary_update(spark, target, batch):
+    from datetime import datetime
+
+    from pyspark.sql import types as T
+
+    from tallyhouse.operators.merge import TargetTable, merge_upsert, merge_with_audit
+
+    plain = "k string, v int"
+    t_df = spark.createDataFrame(sorted(target.items()), plain)
+    b_df = spark.createDataFrame(sorted(batch.items()), plain)
+    got = dict(tuple(r) for r in merge_upsert(t_df, b_df, ["k"]).collect())
+    assert got == {**target, **batch}
+
+    audited = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType()),
+                            T.StructField("sk", T.LongType()), T.StructField("created_at", T.TimestampType()),
+                            T.StructField("modified_at", T.TimestampType()),
+                            T.StructField("etl_runs_key", T.LongType())])
+    table = TargetTable("t", audited, ("k",), "sk")
+    then, now = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    existing = {k: i + 1 for i, k in enumerate(sorted(target))}
+    t_rows = [(k, v, existing[k], then, then, 1) for k, v in sorted(target.items())]
+    merged = {r["k"]: r for r in merge_with_audit(spark.createDataFrame(t_rows, audited), b_df, table, 2,
+                                                  now, base_key=len(existing)).collect()}
+    assert set(merged) == set(target) | set(batch)
+    new_keys = sorted(k for k in batch if k not in target)
+    for k, r in merged.items():
+        if k in batch:
+            assert r["v"] == batch[k] and r["etl_runs_key"] == 2 and r["modified_at"] == now
+        else:
+            assert r["v"] == target[k] and r["etl_runs_key"] == 1
+        if k in target:
+            assert r["sk"] == existing[k] and r["created_at"] == then
+        else:
+            assert r["sk"] == len(existing) + 1 + new_keys.index(k) and r["created_at"] == now
