@@ -28,3 +28,20 @@ def test_trade_resolution_reads_only_needed_columns(spark, data_root):
     plan = plan_text(resolve_trades(trades, ("trade_id", "symbol", "account_ref", "side", "status",
                                              "executed_at", "ingested_at")).select("trade_id"))
     assert "venue" not in plan and "commission" not in plan
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.operators.latest import latest_per_key
+    from tallyhouse.plans.accounts import scd2_dimension
+
+    mid = os.path.join(data_root, "sf0.01")
+    tx = read_table(spark, mid, "chain_tx")
+    order = [F.col("source_updated_at"), F.col("source_created_at"), F.col("id").cast("decimal(38,0)"), F.col("id")]
+    feed = read_table(spark, mid, "account_updates")
+    for build in (lambda d: clean_chain_tx(d), lambda d: latest_per_key(d, ["tx_hash"], order)):
+        one, many = build(tx.repartition(1)), build(tx.repartition(7))
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    one, many = scd2_dimension(feed.repartition(1)), scd2_dimension(feed.repartition(7))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
