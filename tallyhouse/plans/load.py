@@ -155,12 +155,16 @@ class LoadRunner:
     # -- one run ---------------------------------------------------------------------
     def run(self, now: datetime, load_type: str, spec_row: dict | None = None, run_key: int | None = None,
             forced_sdt: datetime | None = None, days: int | None = None,
-            window: tuple[datetime, datetime] | None = None) -> RunResult:
+            window: tuple[datetime, datetime] | None = None,
+            prev_mark: datetime | None = None, mark_known: bool = False) -> RunResult:
+        """One run. ``window`` fixes [sdt, edt]; otherwise it comes from the spec and the
+        ledger. ``prev_mark`` with ``mark_known`` passes a mark the caller already read."""
         now = utc(now)
         spec_row = dict(spec_row or {"target_table": self.target.table.name, "load_type": load_type})
         if window is not None:
             sdt, edt = utc(window[0]), utc(window[1])
-            prev_mark = self.ledger.mark(self.target.table.name)[1]
+            if not mark_known:
+                prev_mark = self.ledger.mark(self.target.table.name)[1]
             effective_type = load_type
         else:
             w = self.ledger.window(spec_row, now, load_type=load_type,
@@ -240,7 +244,8 @@ class LoadRunner:
             if last_window == (w.sdt, w.edt):
                 break
             load_type = "F" if w.status == "fallback_full" else "I"
-            result = self.run(now, load_type, spec_row, run_key=key, window=(w.sdt, w.edt))
+            result = self.run(now, load_type, spec_row, run_key=key, window=(w.sdt, w.edt),
+                              prev_mark=w.mark, mark_known=True)
             results.append(result)
             last_window = (w.sdt, w.edt)
             if key is not None:
