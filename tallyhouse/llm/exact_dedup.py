@@ -64,7 +64,7 @@ def text_identities(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = texts.select(
         "id", F.sha2(F.col("text"), 256).alias("text_sha256"),
         F.transform(_blocks(F.col("text"), block_bytes), lambda b: _key(b, seed)).alias("keys"),
-    ).select("id", F.size("keys").alias("blocks"), "text_sha256", F.posexplode("keys").alias("place", "key"))
+    ).withColumn("blocks", F.size("keys")).select("id", "blocks", "text_sha256", F.posexplode("keys").alias("place", "key"))
     level = stored(placed.join(names, "key").select(
         "id", "blocks", "place", "name", F.when(F.col("place") == 0, F.col("text_sha256")).alias("text_sha256")), "blocks")
 
