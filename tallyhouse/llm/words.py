@@ -66,16 +66,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words in a row, and the bounds of each word in them."""
+    _, offsets, data = words.buffers()
+    wide = pa.types.is_large_string(words.type)
+    bounds = np.frombuffer(offsets, np.int64 if wide else np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64) \
+        if len(words) else np.zeros(1, np.int64)
+    data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data is not None else np.empty(0, np.uint8)
+    return data, bounds - bounds[0]
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, a function of its bytes alone."""
     out = np.empty(len(words), np.uint64)
     for at in range(0, len(words), _HASH_STEP):
         part = words.slice(at, _HASH_STEP)
-        _, offsets, data = part.buffers()
-        wide = pa.types.is_large_string(part.type)
-        ends = np.frombuffer(offsets, np.int64 if wide else np.int32)[part.offset:part.offset + len(part) + 1].astype(np.int64)
-        data = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data is not None else np.empty(0, np.uint8)
-        ends = ends - ends[0]
+        data, ends = word_bytes(part)
         lengths = np.diff(ends)
         place = np.arange(len(data)) - np.repeat(ends[:-1], lengths)
         values = _BYTE_VALUES[data] * powers(_BASE, int(lengths.max(initial=0)) + 1)[place]
