@@ -48,8 +48,9 @@ def fingerprints(texts: DataFrame, terms: DataFrame, *keys: str) -> DataFrame:
     """
     terms_of = _terms(F.col("text"))
     words = texts.select(*keys, terms_of.alias("words"), F.hash(F.sort_array(terms_of)).alias("all"))
-    rows = words.select(*keys, "all", F.explode("words").alias("term"))
-    found = rows.join(F.broadcast(terms), "term", "left").groupBy(*keys).agg(
+    # The NULL at the end keeps a row of texts without lexicon terms; other terms go before the sum.
+    rows = words.select(*keys, "all", F.explode(F.array_append("words", F.lit(None))).alias("term"))
+    found = rows.join(F.broadcast(terms), "term", "left").where("number IS NOT NULL OR term IS NULL").groupBy(*keys).agg(
         F.first("all").alias("all"), F.sort_array(F.collect_set(F.when(F.col("number").isNotNull(), F.struct("number", "subsets")))).alias("terms"))
 
     def hashes(terms: Column) -> Column:
