@@ -26,7 +26,7 @@ from tallyhouse.llm.vocabulary import byte_letters, default_path, load
 from tallyhouse.llm.words import split_words, text_slices
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-_WORD_CACHE = 200_000
+_WORD_CACHE = 800_000
 _SLICE_BYTES = 6 << 20
 
 
@@ -115,7 +115,8 @@ class WordBpe:
         last, start = [0], [0]
 
         def visit(prefix: str, mark: str) -> tuple[int, int]:
-            for at in range(max(0, len(prefix) - longest), len(prefix)):
+            # One token fits; mostly it starts where that of the shorter prefix does.
+            for at in (start[-1], *range(max(0, len(prefix) - longest), len(prefix))):
                 token = vocab.get(prefix[at:] + mark)
                 if token is None or at and not (follows.get((last[at], token)) or self.follows(last[at], token)):
                     continue
