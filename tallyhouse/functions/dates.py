@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigError
-from tallyhouse.functions.text import strip_whitespace
 
 # Input forms accepted when none are given.
 DEFAULT_INPUT_PATTERNS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy")
@@ -87,7 +86,7 @@ def parse_date_text(c: Column | str, patterns: Sequence[str] = DEFAULT_INPUT_PAT
     Fixed-width patterns are only tried on text of their shape, so a value is parsed
     once instead of failing through every other pattern.
     """
-    text = strip_whitespace(_col(c).cast("string"))
+    text = _col(c).cast("string")
     blank = text.isNull() | (text == "")
     attempts = []
     for p in patterns:

@@ -8,9 +8,16 @@ from pyspark.sql import types as T
 
 
 def is_valid_json(c: Column | str) -> Column:
-    """True when the text parses as JSON without repeated object keys; NULL input is valid."""
+    """True when the whole text is one JSON value without repeated object keys; NULL input is valid.
+
+    The parser stops after the first value. Inside brackets and as a member, text after it
+    makes the whole invalid.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return col.isNull() | F.try_parse_json(col).isNotNull()
+    alone = F.try_parse_json(col).isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}"))).isNotNull()
+    return col.isNull() | (alone & listed & member)
 
 
 def to_json_text(c: Column | str, data_type: T.DataType) -> Column:

@@ -193,6 +193,10 @@ class Ledger:
         value = self._events().agg(F.max("etl_runs_key")).first()[0]
         return int(value or 0) + 1
 
+    def is_complete(self, run_key: int) -> bool:
+        """Whether a run with this key has been committed."""
+        return not self.state().where((F.col("etl_runs_key") == run_key) & (F.col("status") == "Complete")).isEmpty()
+
     def mark(self, target_table: str) -> tuple[int | None, datetime | None]:
         row = (high_water_mark(self.state().where(F.col("target_table") == target_table))
                .select("etl_runs_key", F.unix_micros("mark").alias("m")).first())

@@ -31,7 +31,7 @@ from tallyhouse.operators.merge import TargetTable, keys_side, merge_with_audit
 from tallyhouse.operators.transform import ROW_CHECKS, TransformSpec, clean_with_flags, first_failure
 from tallyhouse.plans.chain_transfers import window_predicate
 from tallyhouse.plans.ledger import Ledger, from_micros, utc
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import NULL_PARTITION, VersionedTable
 from tallyhouse.operators.checks import surplus_rows
 
 
@@ -111,7 +111,7 @@ class TargetVersions:
         existing = current.select(*keys, part.alias("__p")).join(keys_side(batch, keys, rows), keys, "left_semi")
         touched_df = batch.select(part.alias("__p")).union(existing.select("__p")).distinct()
         # One row per partition value: bounded by the calendar.
-        touched = {r[0] for r in touched_df.collect()}
+        touched = {NULL_PARTITION if r[0] is None else r[0] for r in touched_df.collect()}
         scope = self.store.read(location, only=touched)
         merged = merge_with_audit(scope, batch, self.table, run_key, now, batch_rows=rows,
                                   base_key=top_key, stats=stats)
@@ -175,7 +175,10 @@ class LoadRunner:
             effective_type = "F" if w.status == "fallback_full" else load_type
             if w.status == "ahead":
                 return RunResult(run_key or 0, "Skipped", sdt, edt, prev_mark=prev_mark)
-        run_key = run_key if run_key is not None else self.ledger.next_run_key()
+        if run_key is None:
+            run_key = self.ledger.next_run_key()
+        elif self.ledger.is_complete(run_key):
+            raise ConfigError(f"run {run_key} is complete; a new run needs a new key")
         self.ledger.open_run(run_key, effective_type, self.target.sources, self.target.table.name, sdt, edt, now)
         try:
             return self._load(run_key, now, sdt, edt, prev_mark)
@@ -229,15 +232,14 @@ class LoadRunner:
         return RunResult(run_key, "Complete", sdt, edt, rows, lo, hi, prev_mark, location)
 
     # -- series ----------------------------------------------------------------------
-    def run_until(self, now: datetime, spec_row: dict, first_key: int | None = None,
-                  max_runs: int = 100_000) -> list[RunResult]:
+    def run_until(self, now: datetime, spec_row: dict, first_key: int | None = None) -> list[RunResult]:
         """Scheduled series: a full run from the configured start if there is no mark, then
         incremental runs while sdt < now; stops after a failed run or a repeated window."""
         now = utc(now)
         results: list[RunResult] = []
         last_window = None
         key = first_key
-        for _ in range(max_runs):
+        while True:
             w = self.ledger.window(spec_row, now, load_type="I")
             if w.status in ("no_start", "ahead") or w.sdt >= now:
                 break

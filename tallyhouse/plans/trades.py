@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.errors import DataValidationError
+from tallyhouse.errors import ConfigError, DataValidationError
 from tallyhouse.functions import strip_whitespace
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.partitions import register_partitioned_table, replace_partitions
@@ -420,21 +420,33 @@ def relocate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _trades(spark, data_dir).write.parquet(location)
     for db in ("staging", "finance"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{work}/{db}.db'")
+    # Names that an earlier call registered; both tables are external, so no file goes.
     spark.sql("DROP TABLE IF EXISTS staging.share_trades")
+    spark.sql("DROP TABLE IF EXISTS finance.trades_raw")
     spark.catalog.createTable("staging.share_trades", path=location, source="parquet")
     move_table(spark, "staging.share_trades", "finance.trades_raw")
     return spark.table("finance.trades_raw")
 
 
 def move_table(spark: SparkSession, old: str, new: str) -> None:
-    """Rename within a schema, or re-register under another schema and drop the old name."""
+    """Rename a table, or move it to another schema with its rows, and drop the old name.
+
+    An external table keeps its files and only changes its registration; a managed table is
+    copied, because dropping it deletes them. A name that is taken is an error.
+    """
+    if spark.catalog.tableExists(new):
+        raise ConfigError(f"{new} exists already")
     old_db, new_db = old.split(".")[0], new.split(".")[0]
     if old_db == new_db:
         spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
         return
-    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {old}").where(F.col("col_name") == "Location").first()
-    if detail is None:
-        raise DataValidationError(f"{old} has no location to move")
-    spark.sql(f"DROP TABLE IF EXISTS {new}")
-    spark.catalog.createTable(new, path=detail["data_type"], source="parquet")
+    detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {old}").collect()}
+    partitions = [c.name for c in spark.catalog.listColumns(old) if c.isPartition]
+    if detail["Type"] == "MANAGED":
+        writer = spark.table(old).write.format(detail["Provider"])
+        (writer.partitionBy(*partitions) if partitions else writer).saveAsTable(new)
+    else:
+        spark.catalog.createTable(new, path=detail["Location"], source=detail["Provider"])
+        if partitions:
+            spark.catalog.recoverPartitions(new)
     spark.sql(f"DROP TABLE {old}")

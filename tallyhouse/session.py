@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.errors import ConfigError
+
 # Settings every job relies on: UTC session time (all timestamps are UTC instants),
 # adaptive execution for runtime coalescing and skew-join splitting.
 SESSION_DEFAULTS = {
@@ -53,7 +55,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(value)
     value = value or context_dir
     if not value:
-        # Unset only in local runs (a cluster names a shared folder): use a private one.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ConfigError("spark.checkpoint.dir must name a folder that all executors share")
+        # A local run has one machine: use a private folder.
         value = tempfile.mkdtemp(prefix="tallyhouse-checkpoints-")
         spark.sparkContext.setCheckpointDir(value)
         value = spark.sparkContext.getCheckpointDir() or value

@@ -32,7 +32,8 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "",
+                    "enforceSchema": "false"}  # a file whose header differs from the first one's fails the read
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 FORMATS = ("parquet", "csv", "json", "orc")
 

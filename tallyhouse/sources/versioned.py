@@ -68,7 +68,8 @@ class VersionedTable:
         """
         data = f"{self.root}/data/v{run_key}-{uuid.uuid4().hex[:8]}"
         staged = rewritten.withColumn(self.column, self.partition_value())
-        (staged.repartition(self.column).write.partitionBy(self.column).parquet(data))
+        # Rebalanced by partition value, so that a large partition is written by several tasks.
+        (staged.hint("rebalance", self.column).write.partitionBy(self.column).parquet(data))
         # Partition values actually written (one row each); nothing written leaves no files.
         try:
             written = {r[0] for r in self.spark.read.parquet(data).select(self.column).distinct().collect()}
