@@ -95,7 +95,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts form one group; an empty table gives no rows; other columns are not looked at.
     """
     named = stored(text_identities(docs, id_column, text_column, block_bytes), "identities")
-    groups = named.groupBy("blocks", "name").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that both sides of the join are dealt out anew and Spark can split a large group.
+    groups = stored(named.groupBy("blocks", "name").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
     return named.join(groups, ["blocks", "name"]).select(
         F.col("id").alias(id_column), "keep_id", "group_size",
         (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")

@@ -179,9 +179,11 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         raise ValueError(f"window must be at least {2 * ANCHOR_WORDS} words")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     anchors = stored(texts.mapInArrow(_find_anchors(window), "id long, anchor long, around long"), "anchors")
-    paths = anchors.groupBy("anchor").agg(
+    # Sources are stored, so that both sides of their joins are dealt out anew and Spark can split
+    # the rows of a very common passage.
+    paths = stored(anchors.groupBy("anchor").agg(
         F.min("id").alias("source"), F.max("id").alias("last"),
-        (F.min("around") != F.max("around")).alias("branches")).where("source < last").drop("last")
+        (F.min("around") != F.max("around")).alias("branches")).where("source < last").drop("last"), "paths")
     shared = anchors.select("id", "anchor").join(paths, "anchor") \
         .groupBy("id").agg(F.collect_set(F.struct("anchor", "source", "branches")).alias("shared"))
     settled = stored(texts.join(shared, "id", "left").mapInArrow(_settle(window, with_text), f"{_SETTLED}, {_EDGES}"), "settled")
@@ -189,8 +191,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_docs = settled.where("starts IS NOT NULL")
     edges = open_docs.select("id", F.explode(F.arrays_zip("starts", "edges", "checks")).alias("e")) \
         .select("id", "e.starts", "e.edges", "e.checks")
-    sources = edges.groupBy("edges", "checks").agg(F.min("id").alias("source"), F.max("id").alias("last")) \
-        .where("source < last").drop("last")
+    sources = stored(edges.groupBy("edges", "checks").agg(F.min("id").alias("source"), F.max("id").alias("last"))
+                     .where("source < last").drop("last"), "edge-sources")
     repeated = edges.join(sources, ["edges", "checks"]).where("id > source") \
         .groupBy("id").agg(F.collect_list("starts").alias("repeated"))
     cut = open_docs.select("id", "text", "known").join(repeated, "id", "left") \
