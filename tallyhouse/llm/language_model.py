@@ -95,16 +95,23 @@ def _sum_by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(logs), pa.array(known)], ["id", "logs", "n_known"])
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
 def _scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The score of each class (row) for each token (column), less the token's largest one."""
     scores = weights[rows[:, 0]] + bias
     for i in range(1, rows.shape[1]):
         scores += weights[rows[:, i]]
-    return scores
+    scores = np.ascontiguousarray(scores.T)  # sums over classes are then sums of whole rows
+    return scores - scores.max(axis=0)
+
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct weight rows, and the place of each given one among them."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # numpy sorts 16 bits by radix
+    ordered = rows[order]
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    place = np.empty(len(rows), np.int64)
+    place[order] = np.cumsum(first) - 1
+    return ordered[first], place
 
 
 def _train(start: np.ndarray, bias: np.ndarray):
@@ -115,15 +122,14 @@ def _train(start: np.ndarray, bias: np.ndarray):
             features = tokens.features()
             for at in range(0, len(features), _CHUNK):
                 rows, classes = features[at:at + _CHUNK], tokens.classes[at:at + _CHUNK]
-                gradient = np.exp(_log_softmax(_scores(weights, bias, rows)))
-                gradient[np.arange(len(rows)), classes] -= 1
-                order = np.argsort(rows, axis=None, kind="stable")
-                flat = rows.ravel()[order]
-                firsts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-                sums = np.add.reduceat(gradient[order // _FEATURES], firsts, axis=0)
-                sizes = np.diff(np.append(firsts, len(flat)))
-                weights[flat[firsts]] -= STEP * sums / (sizes[:, None] + 4)
-                seen[flat[firsts]] += sizes
+                gradient = np.exp(_scores(weights, bias, rows))
+                gradient /= gradient.sum(axis=0)
+                gradient[classes, np.arange(len(rows))] -= 1
+                touched, place = _distinct(rows.ravel(order="F"))
+                sizes = np.bincount(place).astype(np.float32)
+                sums = np.array([np.bincount(place, np.tile(of_class, _FEATURES)) for of_class in gradient], np.float32)
+                weights[touched] -= (sums * (STEP / (sizes + 4))).T
+                seen[touched] += sizes
         size = BUCKETS // _WEIGHT_BLOCKS
         moved = ((weights - start) * seen[:, None]).astype(np.float32)
         blocks = range(_WEIGHT_BLOCKS) if seen.any() else ()
@@ -165,8 +171,9 @@ def _score(weights: np.ndarray, bias: np.ndarray, class_logs: np.ndarray):
             features, logs = tokens.features(), np.empty(len(tokens.docs))
             for at in range(0, len(logs), _CHUNK):
                 classes = tokens.classes[at:at + _CHUNK]
-                found = _log_softmax(_scores(weights, bias, features[at:at + _CHUNK]))
-                logs[at:at + _CHUNK] = found[np.arange(len(classes)), classes] / np.log(10) - class_logs[classes]
+                scores = _scores(weights, bias, features[at:at + _CHUNK])
+                found = scores[classes, np.arange(len(classes))] - np.log(np.exp(scores).sum(axis=0))
+                logs[at:at + _CHUNK] = found / np.log(10) - class_logs[classes]
             yield pa.RecordBatch.from_arrays([
                 part.column("id"), part.column("held_out"), pa.array(tokens.counts),
                 pa.array(np.bincount(tokens.docs, logs, part.num_rows))], ["id", "held_out", "n_tokens", "context"])
