@@ -13,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from tallyhouse.llm.vocabulary import byte_letters, default_path, load
 from tallyhouse.llm.words import split_words, text_slices
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-_WORD_CACHE = 800_000
+#: Texts between white space whose ids are kept from batch to batch, at most (and one batch more).
+_CACHE = 800_000
 _SLICE_BYTES = 6 << 20
 
 
@@ -57,6 +59,7 @@ class WordBpe:
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
         self._known: dict[str, list[int]] = {}
+        self._chunks: dict[str, list[int]] = {}
         self._follows: dict[tuple[int, int], bool] = {}
         self._whole: dict[int, bool] = {}
 
@@ -159,12 +162,15 @@ class WordBpe:
         """The ids of each text; a NULL text has none."""
         words, counts = split_words(texts)
         chunks = words.dictionary_encode()
-        parts = [self._split(chunk) for chunk in chunks.dictionary.to_pylist()]
-        if len(self._known) > _WORD_CACHE:
-            self._known = {}
-        self._known |= self.encode_words({w for part in parts for w in part if isinstance(w, str) and w not in self._known})
-        ids = [[i for w in part for i in ([w] if isinstance(w, int) else self._known[w])] for part in parts]
-        encoded = pa.array(ids, pa.list_(pa.int32())).take(chunks.indices)
+        texts_of = chunks.dictionary.to_pylist()
+        if len(self._chunks) > _CACHE:
+            self._known, self._chunks = {}, {}
+        new = {chunk: self._split(chunk) for chunk in texts_of if chunk not in self._chunks}
+        self._known |= self.encode_words({w for part in new.values() for w in part if isinstance(w, str) and w not in self._known})
+        for chunk, part in new.items():
+            ids = [[w] if isinstance(w, int) else self._known[w] for w in part]
+            self._chunks[chunk] = ids[0] if len(ids) == 1 else [*chain.from_iterable(ids)]
+        encoded = pa.array([self._chunks[chunk] for chunk in texts_of], pa.list_(pa.int32())).take(chunks.indices)
         sizes = np.concatenate([[0], np.cumsum(pc.list_value_length(encoded).to_numpy())]) if len(encoded) else np.zeros(1, np.int64)
         ends = sizes[np.concatenate([[0], np.cumsum(counts)])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), encoded.flatten())
