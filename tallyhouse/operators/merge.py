@@ -5,10 +5,9 @@ target as a DataFrame: target rows whose key is not in the batch, plus the batch
 (with the surrogate key and creation time of the target row they replace). The caller
 writes it to a new location and then commits it in the run ledger.
 
-Scaling: a merge never broadcasts the target. The batch side (its keys only) is
-broadcast when the caller knows its row count and it is below ``BROADCAST_MAX_ROWS``;
-then the anti join and the key lookup run map-side and the target is not shuffled.
-Larger batches fall back to shuffle joins on the key (and AQE's skew handling).
+Scaling: a merge never broadcasts the target. Only the batch's keys are joined to it, and
+adaptive execution broadcasts them if their measured size is small enough; larger batches use
+shuffle joins on the key with skew handling.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ from pyspark.sql import types as T
 from tallyhouse.errors import DataValidationError, SchemaMismatchError
 from tallyhouse.session import checkpoint_dir
 
-# Largest number of batch keys broadcast to the executors during a merge.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class TargetTable:
@@ -58,14 +54,6 @@ class TargetTable:
         return spark.createDataFrame([], self.schema)
 
 
-def keys_side(batch: DataFrame, keys: Sequence[str], batch_rows: int | None) -> DataFrame:
-    """The batch's key columns, broadcast when its row count is known and small enough."""
-    side = batch.select(*keys)
-    if batch_rows is not None and batch_rows <= BROADCAST_MAX_ROWS:
-        return F.broadcast(side)
-    return side
-
-
 def assign_dense_keys(df: DataFrame, order_by: Sequence[str], key_name: str, base: int = 0) -> DataFrame:
     """Add ``key_name`` = base + 1, base + 2, ... in ``order_by`` order, without one-task windows.
 
@@ -118,8 +106,7 @@ def require_valid_keys(batch: DataFrame, keys: Sequence[str]) -> int:
     return stats["rows"]
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 batch_rows: int | None = None) -> DataFrame:
+def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Next target version: matches take every column from the batch (NULLs included),
     new keys are inserted, nothing is deleted. The batch must have unique, non-NULL keys
     (see ``require_valid_keys``)."""
@@ -127,12 +114,12 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     missing = [c for c in columns if c not in batch.columns]
     if missing:
         raise SchemaMismatchError(f"batch lacks target columns {missing}")
-    kept = target.join(keys_side(batch, keys, batch_rows), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti")
     return kept.unionByName(batch.select(*columns))
 
 
 def merge_with_audit(target: DataFrame, batch: DataFrame, table: TargetTable, run_key: int,
-                     now: datetime, batch_rows: int | None = None, base_key: int | None = None,
+                     now: datetime, base_key: int | None = None,
                      stats: dict | None = None) -> DataFrame:
     """Upsert with audit columns.
 
@@ -146,7 +133,7 @@ def merge_with_audit(target: DataFrame, batch: DataFrame, table: TargetTable, ru
     keys = list(table.business_key)
     now_col = F.lit(now).cast("timestamp")
     lookup_cols = keys + [table.created_column] + ([table.surrogate_key] if table.surrogate_key else [])
-    existing = target.select(*lookup_cols).join(keys_side(batch, keys, batch_rows), keys, "left_semi")
+    existing = target.select(*lookup_cols).join(batch.select(*keys), keys, "left_semi")
     stamped = (batch.select(*table.data_columns)
                .join(existing, keys, "left")
                .withColumn(table.created_column, F.coalesce(F.col(table.created_column), now_col))
@@ -163,7 +150,7 @@ def merge_with_audit(target: DataFrame, batch: DataFrame, table: TargetTable, ru
             stats["max_key"] = base + new_keys.count()
         stamped = matched.unionByName(unmatched.join(new_keys, keys))
     columns = [f.name for f in table.schema.fields]
-    kept = target.join(keys_side(batch, keys, batch_rows), keys, "left_anti").select(*columns)
+    kept = target.join(batch.select(*keys), keys, "left_anti").select(*columns)
     return kept.unionByName(stamped.select(*columns))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import new_work_dir
+
 
 def register_partitioned_table(spark: SparkSession, name: str, location: str) -> None:
     """Register a partitioned Parquet folder as an external catalog table (files stay owned
@@ -24,7 +26,11 @@ def replace_partitions(spark: SparkSession, table: str, rebuilt: DataFrame, affe
     are untouched, and replaying the same replacement changes nothing.
     """
     columns = [f.name for f in spark.table(table).schema.fields]
-    rebuilt.select(*columns).repartition(partition_column).write.insertInto(table, overwrite=True)
+    # Written once: both the replacement and the search for emptied partitions read these rows.
+    staged = new_work_dir(spark, "rebuilt-partitions")
+    rebuilt.select(*columns).write.parquet(staged)
+    rebuilt = spark.read.schema(rebuilt.select(*columns).schema).parquet(staged)
+    rebuilt.hint("rebalance", partition_column).write.insertInto(table, overwrite=True)
     # One row per affected partition value: bounded by the calendar, safe to collect.
     emptied = affected.join(rebuilt.select(partition_column).distinct(), partition_column, "left_anti").collect()
     for row in emptied:

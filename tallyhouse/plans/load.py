@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigError, DataValidationError
-from tallyhouse.operators.merge import TargetTable, keys_side, merge_with_audit
+from tallyhouse.operators.merge import TargetTable, merge_with_audit
 from tallyhouse.operators.transform import ROW_CHECKS, TransformSpec, clean_with_flags, first_failure
 from tallyhouse.plans.chain_transfers import window_predicate
 from tallyhouse.plans.ledger import Ledger, from_micros, utc
@@ -93,14 +93,14 @@ class TargetVersions:
             return self.store.read(location), top_key, location
         return self.spark.read.schema(self.table.schema).parquet(location), top_key, location
 
-    def merge(self, batch: DataFrame, run_key: int, now: datetime, rows: int) -> tuple[str, int | None]:
+    def merge(self, batch: DataFrame, run_key: int, now: datetime) -> tuple[str, int | None]:
         """Write the version that upserts ``batch`` (validated, unique keys); returns its
         location and largest surrogate key. The caller commits it in the ledger."""
         current, top_key, location = self.committed()
         stats: dict = {}
         keys = list(self.table.business_key)
         if self.store is None:
-            merged = merge_with_audit(current, batch, self.table, run_key, now, batch_rows=rows,
+            merged = merge_with_audit(current, batch, self.table, run_key, now,
                                       base_key=top_key, stats=stats)
             out = f"{self.root}/v{run_key}-{uuid.uuid4().hex[:8]}"
             merged.write.mode("errorifexists").parquet(out)
@@ -108,12 +108,12 @@ class TargetVersions:
         part = self.store.partition_value()
         # Touched partitions: those of the batch rows and those holding existing versions
         # of the batch keys (found from the key and partition columns only).
-        existing = current.select(*keys, part.alias("__p")).join(keys_side(batch, keys, rows), keys, "left_semi")
+        existing = current.select(*keys, part.alias("__p")).join(batch.select(*keys), keys, "left_semi")
         touched_df = batch.select(part.alias("__p")).union(existing.select("__p")).distinct()
         # One row per partition value: bounded by the calendar.
         touched = {NULL_PARTITION if r[0] is None else r[0] for r in touched_df.collect()}
         scope = self.store.read(location, only=touched)
-        merged = merge_with_audit(scope, batch, self.table, run_key, now, batch_rows=rows,
+        merged = merge_with_audit(scope, batch, self.table, run_key, now,
                                   base_key=top_key, stats=stats)
         return self.store.write(location, merged, touched, run_key), stats.get("max_key")
 
@@ -226,7 +226,7 @@ class LoadRunner:
             self.ledger.close_run(run_key, "Complete", now, 0, prev_mark, sdt, sdt)
             return RunResult(run_key, "Complete", sdt, edt, 0, sdt, sdt, prev_mark)
         batch = staged.drop("failed_step", "failed_column", "failed_value")
-        location, top_key = self.versions.merge(batch, run_key, now, rows)
+        location, top_key = self.versions.merge(batch, run_key, now)
         self.ledger.close_run(run_key, "Complete", now, rows, prev_mark, lo, hi, target_location=location,
                               target_max_key=top_key)
         return RunResult(run_key, "Complete", sdt, edt, rows, lo, hi, prev_mark, location)

@@ -163,7 +163,7 @@ def daily_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows that pass cleaning, stored partitioned by event_date and read back."""
     cleaned = clean_chain_tx(read_table(spark, data_dir, "chain_tx")).where(F.col("failed_step").isNull())
     path = new_work_dir(spark, "daily_transfers") + "/fact"
-    daily_transfer_fact(cleaned).repartition("event_date").write.partitionBy("event_date").parquet(path)
+    daily_transfer_fact(cleaned).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select("event_date", "contract", "transfers", "amount")
 
 
@@ -190,7 +190,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, sdt: datetime = DEFAULT_SD
     late = spark.read.parquet(path)
     # The fact as loaded before the window, then its late event dates replaced.
     before = cleaned_all.where(F.greatest(*[F.col(c) for c in CHANGE_COLUMNS]) < F.lit(sdt))
-    daily_transfer_fact(before).repartition("event_date").write.partitionBy("event_date").parquet(f"{work}/fact")
+    daily_transfer_fact(before).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{work}/fact")
     register_partitioned_table(spark, DAILY_TRANSFER_TABLE, f"{work}/fact")
     affected = late.select("event_date").distinct()
     upto = cleaned_all.where(F.least(*[F.col(c) for c in CHANGE_COLUMNS]) <= F.lit(edt))

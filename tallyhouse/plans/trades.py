@@ -30,9 +30,6 @@ from tallyhouse.plans.ledger import ts_lit
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.tables import SHARE_TRADES_SCHEMA, read_table
 
-# Largest dimension (rows) broadcast to the executors for a lookup.
-DIMENSION_BROADCAST_ROWS = 5_000_000
-
 TRADE_COLUMNS = tuple(f.name for f in SHARE_TRADES_SCHEMA.fields)
 JULY_1 = datetime(2025, 7, 1, tzinfo=timezone.utc)
 AUGUST_1 = datetime(2025, 8, 1, tzinfo=timezone.utc)
@@ -51,11 +48,6 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count; otherwise leave it to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def latest_delivery(trades: DataFrame) -> DataFrame:
     """Per trade_id, the delivery with the greatest ingested_at (ties are exact copies)."""
     return latest_per_key(trades, ["trade_id"], ["ingested_at"])
@@ -127,8 +119,8 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_path = f"{work}/staging"
     batch.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    rows = require_valid_keys(staged, ["trade_id"])
-    upsert(spark.read.parquet(f"{work}/v1"), staged, ["trade_id"], batch_rows=rows).write.parquet(f"{work}/v2")
+    require_valid_keys(staged, ["trade_id"])
+    upsert(spark.read.parquet(f"{work}/v1"), staged, ["trade_id"]).write.parquet(f"{work}/v2")
     return spark.read.parquet(f"{work}/v2")
 
 
@@ -152,13 +144,12 @@ def merge_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     staged1 = f"{work}/staging1"
     target.write.parquet(staged1)
     b1 = spark.read.parquet(staged1)
-    merge_with_audit(empty, b1, TRADES_TARGET, 1, JULY_1, batch_rows=None).write.parquet(f"{work}/v1")
+    merge_with_audit(empty, b1, TRADES_TARGET, 1, JULY_1).write.parquet(f"{work}/v1")
     staged2 = f"{work}/staging2"
     batch.write.parquet(staged2)
     b2 = spark.read.parquet(staged2)
-    rows = require_valid_keys(b2, ["trade_id"])
-    merge_with_audit(spark.read.parquet(f"{work}/v1"), b2, TRADES_TARGET, 2, AUGUST_1,
-                     batch_rows=rows).write.parquet(f"{work}/v2")
+    require_valid_keys(b2, ["trade_id"])
+    merge_with_audit(spark.read.parquet(f"{work}/v1"), b2, TRADES_TARGET, 2, AUGUST_1).write.parquet(f"{work}/v2")
     return spark.read.parquet(f"{work}/v2")
 
 
@@ -223,7 +214,7 @@ def instrument_keys(instruments: DataFrame) -> DataFrame:
 
 def build_fact(resolved_usd: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact rows, rejected orphan trades) from resolved trades with commission_usd."""
-    dim = sized_broadcast(instrument_keys(instruments))
+    dim = instrument_keys(instruments)
     flagged = resolved_usd.join(dim, "symbol", "left")
     rejects = (flagged.where(F.col("instrument_key").isNull()).drop("instrument_key")
                .withColumn("reason", F.lit("unknown symbol")))
@@ -234,20 +225,14 @@ def build_fact(resolved_usd: DataFrame, instruments: DataFrame) -> tuple[DataFra
     return fact, rejects
 
 
-# Writer tasks per trade date (files per date partition); raise it for very large dates.
-FILES_PER_DATE = 1
-
-
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite", files_per_date: int = FILES_PER_DATE) -> None:
+def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the fact partitioned by trade_date; with dynamic partition overwrite only the
     dates present in ``fact`` are replaced.
 
-    Rows are clustered by date (and a hash bucket of the grain when ``files_per_date`` > 1)
-    before the write, so each date gets a few large files instead of one per task.
+    Rows are rebalanced by date before the write: a date gets few files, and a very large one
+    is written by several tasks.
     """
-    bucket = F.pmod(F.xxhash64("account_ref", "symbol", "currency"), F.lit(files_per_date))
-    (fact.repartition("trade_date", bucket) if files_per_date > 1 else fact.repartition("trade_date")) \
-        .write.mode(mode).partitionBy("trade_date").parquet(path)
+    fact.hint("rebalance", "trade_date").write.mode(mode).partitionBy("trade_date").parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -257,10 +242,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue fact with instrument keys and USD commission; orphans written to a reject
     table; fact written partitioned by trade date and read back."""
-    trades = _trades(spark, data_dir)
-    resolved = with_commission_usd(resolve_trades(trades, FACT_COLUMNS), read_table(spark, data_dir, "fx_rates"))
-    fact, rejects = build_fact(resolved, read_table(spark, data_dir, "instruments"))
     work = new_work_dir(spark, "fact_load")
+    # Latest date, rejects and fact all need the resolved trades: they are written once.
+    resolve_trades(_trades(spark, data_dir), FACT_COLUMNS).write.parquet(f"{work}/resolved")
+    resolved = with_commission_usd(spark.read.parquet(f"{work}/resolved"), read_table(spark, data_dir, "fx_rates"))
+    fact, rejects = build_fact(resolved, read_table(spark, data_dir, "instruments"))
     rejects.write.parquet(f"{work}/rejects")
     write_fact(fact, f"{work}/fact")
     return read_fact(spark, f"{work}/fact")
@@ -297,7 +283,6 @@ def fact_replace_dates(spark: SparkSession, data_dir: str,
     touched_ids = batch.select("trade_id").distinct()
     affected = (trades.join(touched_ids, "trade_id", "left_semi")
                 .select(F.to_date("executed_at").alias("trade_date")).distinct())
-    affected = sized_broadcast(affected)
     resolved_all = resolve_trades(trades, FACT_COLUMNS).join(affected, "trade_date", "left_semi")
     rebuilt, _ = build_fact(with_commission_usd(resolved_all, fx), instruments)
     replace_fact_dates(spark, FACT_TABLE, rebuilt, affected)
@@ -311,7 +296,7 @@ def revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily USD revenue by sector and exchange, published as a named temporary view."""
     fact = fact_load(spark, data_dir)
     instruments = read_table(spark, data_dir, "instruments").select("symbol", "sector", "exchange_mic")
-    view = (fact.join(sized_broadcast(instruments), "symbol")
+    view = (fact.join(instruments, "symbol")
             .groupBy("trade_date", "sector", "exchange_mic")
             .agg(F.sum("trades").cast("long").alias("trades"), F.sum("commission_usd").alias("revenue_usd"),
                  F.count_distinct("account_ref").alias("accounts")))
@@ -347,7 +332,7 @@ def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of five declared constraints on the trade feed, SQL NULL rules, from one
     aggregate over the feed joined to the known symbols."""
     trades = _trades(spark, data_dir)
-    symbols = sized_broadcast(read_table(spark, data_dir, "instruments").select("symbol")
+    symbols = (read_table(spark, data_dir, "instruments").select("symbol")
                               .distinct().withColumn("__known", F.lit(True)))
     t = trades.join(symbols, "symbol", "left")
     key_null = F.col("trade_id").isNull() | F.col("ingested_at").isNull()
@@ -374,7 +359,7 @@ def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade symbols with no instrument (exact text), with their row count and first trade."""
     trades = _trades(spark, data_dir).where(F.col("symbol").isNotNull())
-    parents = sized_broadcast(read_table(spark, data_dir, "instruments").select("symbol").distinct())
+    parents = read_table(spark, data_dir, "instruments").select("symbol").distinct()
     return (trades.join(parents, "symbol", "left_anti")
             .groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"),
                                    F.min("executed_at").alias("first_executed_at")))
