@@ -20,7 +20,8 @@ never the current version, so a restart simply loads the window again.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,13 +121,18 @@ class TargetVersions:
 
 @dataclass
 class LoadTarget:
-    """Everything a run needs to know about one source -> target load."""
+    """Everything a run needs to know about one source -> target load.
+
+    ``transform`` is the project's own step between cleaning and validation: it takes the
+    extracted rows of one window and returns those to merge. It must keep the columns
+    ``failed_step``, ``failed_column`` and ``failed_value`` of cleaning.
+    """
 
     table: TargetTable
     spec: TransformSpec
     change_columns: tuple[str, ...]
     sources: str
-    load_columns: tuple[str, ...] = field(default_factory=tuple)
+    transform: Callable[[DataFrame], DataFrame] | None = None
 
 
 class LoadRunner:
@@ -190,8 +196,10 @@ class LoadRunner:
             raise
 
     def stage(self, run_key: int, sdt: datetime, edt: datetime) -> DataFrame:
-        """Extract and clean the window, write it to the run's staging folder, read it back."""
+        """Extract, clean and transform the window, write it to the run's staging folder, read it back."""
         flagged = self.cleaned().where(window_predicate(self.target.change_columns, utc(sdt), utc(edt)))
+        if self.target.transform is not None:
+            flagged = self.target.transform(flagged)
         path = f"{self.root}/_staging/run={run_key}-{uuid.uuid4().hex[:8]}"
         flagged.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -218,10 +226,11 @@ class LoadRunner:
         message = first_failure(check_row, spec)
         if message is None and report["null_change_values"]:
             message = f"{report['null_change_values']} rows have a NULL change column"
-        if message:
-            raise DataValidationError(message)
         rows = report["num_of_records"]
         lo, hi = from_micros(report["lo"]), from_micros(report["hi"])
+        if message:
+            self.ledger.close_run(run_key, "Error", now, prev_max_date=prev_mark)
+            return RunResult(run_key, "Error", sdt, edt, rows, lo, hi, prev_mark, error=message)
         if rows == 0:
             self.ledger.close_run(run_key, "Complete", now, 0, prev_mark, sdt, sdt)
             return RunResult(run_key, "Complete", sdt, edt, 0, sdt, sdt, prev_mark)

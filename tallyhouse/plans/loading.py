@@ -12,9 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checks import surplus_rows
 from tallyhouse.operators.merge import assign_dense_keys, max_key
-from tallyhouse.operators.transform import ROW_CHECKS, clean_with_flags
 from tallyhouse.plans.chain_transfers import (
     CHAIN_TRANSFERS,
     CHANGE_COLUMNS,
@@ -262,85 +260,27 @@ def resume_after_failure(spark: SparkSession, data_dir: str, now: datetime = DEF
     return _committed(spark, restarted)
 
 
+def load_series_report(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """What the ledger recorded about each run of the scheduled load series up to now."""
+    runner, _ = run_series(spark, data_dir, now)
+    return runner.ledger.state().select(
+        "etl_runs_key", "load_type", "start_load_date", "end_load_date", "num_of_records", "data_min_date",
+        "data_max_date", "prev_max_date", "status")
+
+
 def backfill(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
              end: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc), step_days: int = 30,
              now: datetime = DEFAULT_NOW, first_key: int = 1) -> DataFrame:
     """Historical reload in windows of ``step_days``: per-window statistics and status.
 
-    All windows are measured and validated in one distributed pass (each row exploded
-    into the windows holding one of its change values), the ledger gets one row per
-    window in one append, and the target is written once: per key, the row of the last
-    Complete window holding it - what merging the windows in order produces.
+    Each window is a full load of its own: it is merged into the committed target and has its
+    own ledger row. A window that fails validation leaves the target as it was, and later
+    windows go on.
     """
-    start, end, now = utc(start), utc(end), utc(now)
-    work = new_work_dir(spark, "backfill")
-    n_windows = 0
-    while start + timedelta(days=n_windows * step_days) < end:
-        n_windows += 1
-    step_us = step_days * 86_400_000_000
-    s_us = int(start.timestamp() * 1_000_000)
-    e_us = int(end.timestamp() * 1_000_000)
-
-    def win_start(i):
-        return F.lit(s_us) + i * F.lit(step_us)
-
-    def win_end(i):
-        return F.least(F.lit(s_us) + (i + 1) * F.lit(step_us), F.lit(e_us))
-
-    flagged = clean_with_flags(_source(spark, data_dir), CLEANING_SPEC, ROW_CHECKS)
-    cands = []
-    for c in CHANGE_COLUMNS:
-        us = F.unix_micros(F.col(c))
-        i = F.floor((us - F.lit(s_us)) / F.lit(step_us)).cast("long")
-        cands += [i, i - 1]
-    member = F.filter(F.array_distinct(F.array(*cands)), lambda i: (i >= 0) & (i < n_windows))
-    in_window = F.filter(member, lambda i: F.exists(
-        F.array(*[F.unix_micros(F.col(c)) for c in CHANGE_COLUMNS]),
-        lambda u: (u >= win_start(i)) & (u <= win_end(i))))
-    exploded = flagged.withColumn("window_no", F.explode(in_window))
-    exploded = exploded.checkpoint(eager=True)
-    stats = exploded.groupBy("window_no").agg(
-        F.count(F.lit(1)).alias("rows_extracted"),
-        F.min(F.least(*CHANGE_COLUMNS)).alias("mn"),
-        F.max(F.greatest(*CHANGE_COLUMNS)).alias("mx"),
-        F.count_if(F.col("failed_step").isNotNull()).alias("failed"),
-        F.count_if(F.col("source_updated_at").isNull() | F.col("source_created_at").isNull()).alias("null_change"),
-        surplus_rows(exploded, ["tax_hash"]).alias("surplus"),
-    )
-    calendar = spark.range(n_windows).select(F.col("id").alias("window_no"))
-    sdt = F.timestamp_micros(win_start(F.col("window_no")))
-    edt = F.timestamp_micros(win_end(F.col("window_no")))
-    report = (calendar.join(stats, "window_no", "left").select(
-        F.col("window_no").cast("int").alias("window_no"), sdt.alias("sdt"), edt.alias("edt"),
-        F.coalesce("rows_extracted", F.lit(0)).cast("long").alias("rows_extracted"),
-        F.when(F.col("rows_extracted").isNull(), sdt).otherwise(F.greatest("mn", sdt)).alias("data_min_date"),
-        F.when(F.col("rows_extracted").isNull(), sdt).otherwise(F.least("mx", edt)).alias("data_max_date"),
-        F.when((F.coalesce("failed", F.lit(0)) + F.coalesce("null_change", F.lit(0))
-                + F.coalesce("surplus", F.lit(0))) > 0, F.lit("Error")).otherwise(F.lit("Complete")).alias("status"),
-    )).checkpoint(eager=True)
-
-    ledger = Ledger(spark, f"{work}/ledger")
-    now_col = ts_lit(now)
-    ledger.append(report.select(
-        (F.col("window_no") + F.lit(first_key)).cast("long").alias("etl_runs_key"),
-        F.lit("F").alias("load_type"), F.lit(SOURCE_TABLE).alias("sources"),
-        F.lit("1.0.0").alias("script_version"), F.lit("production").alias("environment"),
-        F.lit("dwh").alias("target_database"), F.lit(TARGET_TABLE).alias("target_table"),
-        "status", F.col("sdt").alias("start_load_date"), F.col("edt").alias("end_load_date"),
-        now_col.alias("script_execution_start_time"), now_col.alias("created_at"),
-        F.when(F.col("status") == "Complete", F.col("rows_extracted")).alias("num_of_records"),
-        "data_min_date", "data_max_date", now_col.alias("script_execution_end_time"),
-        now_col.alias("modified_at"),
-    ))
-    good = report.where(F.col("status") == "Complete").select("window_no")
-    latest = (exploded.join(F.broadcast(good), "window_no", "left_semi")
-              .groupBy("tax_hash").agg(F.max_by(F.struct(*[F.col(c) for c in exploded.columns]),
-                                                 "window_no").alias("r"))
-              .select("r.*"))
-    rows = latest.drop("failed_step", "failed_column", "failed_value")
-    keyed = rows.join(assign_dense_keys(rows.select("tax_hash"), ["tax_hash"], "chain_transfers_key", 0), "tax_hash")
-    target = keyed.select(*[F.col(c) for c in keyed.columns],
-                          (F.col("window_no") + F.lit(first_key)).cast("long").alias("etl_runs_key"),
-                          now_col.alias("created_at"), now_col.alias("modified_at"))
-    target.select(*[f.name for f in TARGET_SCHEMA.fields]).write.parquet(f"{work}/target/backfill")
-    return report
+    runner = chain_transfers_runner(spark, data_dir, new_work_dir(spark, "backfill"), None, SOURCE_TABLE)
+    runs = runner.backfill(start, end, step_days, now, first_key)
+    # One row for each window.
+    return spark.createDataFrame(
+        [(i, r.sdt, r.edt, r.rows, r.data_min_date, r.data_max_date, r.status) for i, r in enumerate(runs)],
+        "window_no int, sdt timestamp, edt timestamp, rows_extracted long, data_min_date timestamp, "
+        "data_max_date timestamp, status string")

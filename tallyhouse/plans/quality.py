@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import is_valid_json, parse_date_text, parse_float_strict, parse_int_strict
@@ -100,6 +101,26 @@ def dq_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select("currency", F.col("rate_date").alias("missing_date"))
 
 
+#: The feeds of a load, each with the time that loads follow.
+FEED_TIMES = {"chain_tx": "source_created_at", "share_trades": "ingested_at", "account_updates": "ingested_at"}
+
+
+def dq_source_date_range(spark: SparkSession, data_dir: str, first_day: str = "2025-01-01",
+                         last_day: str = "2025-12-31") -> DataFrame:
+    """Days on which a feed is not as expected: ``missing`` in the range, ``early`` before it
+    or ``future`` after it."""
+    lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
+    counts = reduce(DataFrame.unionByName, (
+        read_table(spark, data_dir, feed).groupBy(F.lit(feed).alias("feed"), F.to_date(time).alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows")) for feed, time in FEED_TIMES.items()))
+    expected = spark.range(1).select(F.explode(F.array(*map(F.lit, FEED_TIMES))).alias("feed"), F.sequence(lo, hi).alias("days")) \
+        .select("feed", F.explode("days").alias("day"))
+    finding = F.when(F.col("rows").isNull(), "missing").when(F.col("day") < lo, "early").when(F.col("day") > hi, "future")
+    return (expected.join(counts, ["feed", "day"], "full")
+            .select("feed", "day", finding.alias("finding"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+            .where("finding IS NOT NULL"))
+
+
 def dq_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and event day: rows, largest delay in hours, rows later than 24 hours."""
     def hours(later, earlier):
@@ -146,6 +167,26 @@ def ledger_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
              "mean_seconds", "last_run_start"))
 
 
+def ledger_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load target, every series of consecutive runs that did not complete, and how long
+    it took until a run completed again."""
+    complete = F.coalesce(F.col("status") == "Complete", F.lit(False))
+    start, order = F.col("script_execution_start_time"), ["script_execution_start_time", "etl_runs_key"]
+    in_order = Window.partitionBy("target_table").orderBy(*order)
+    # Completed runs so far: the same for all runs of an outage and, less one, for the run that ends it.
+    runs = (read_table(spark, data_dir, "load_runs").withColumn("ok", complete)
+            .withColumn("outage", F.count_if("ok").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("ok").cast("int")))
+    failed = F.when(~F.col("ok"), F.struct(*order))
+    return (runs.groupBy("target_table", "outage")
+            .agg(F.min(failed).alias("first"), F.count_if(~F.col("ok")).alias("failed_runs"),
+                 F.min(F.when(F.col("ok"), start)).alias("recovered_at"))
+            .where("failed_runs > 0")
+            .select("target_table", F.row_number().over(Window.partitionBy("target_table").orderBy("outage")).alias("outage_no"),
+                    F.col("first.etl_runs_key").alias("first_run_key"), "failed_runs",
+                    F.col("first.script_execution_start_time").alias("started_at"), "recovered_at")
+            .withColumn("hours", (F.unix_micros("recovered_at") - F.unix_micros("started_at")) / F.lit(3_600_000_000.0)))
+
+
 DAILY_TRANSFER_TABLE = "warehouse.fact_daily_transfers"
 
 

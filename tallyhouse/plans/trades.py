@@ -252,6 +252,17 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact(spark, f"{work}/fact")
 
 
+def fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades in the feed against trades counted in the stored revenue fact: the totals of each
+    trade date (symbol NULL), and every symbol of a date whose counts differ."""
+    stored = fact_load(spark, data_dir).select("trade_date", "symbol", F.lit(0).alias("feed"), F.col("trades").alias("fact"))
+    feed = resolve_trades(_trades(spark, data_dir), ("trade_id", "account_ref", "symbol", "side", "status", "executed_at", "ingested_at")) \
+        .select("trade_date", "symbol", F.lit(1).alias("feed"), F.lit(0).alias("fact"))
+    counts = feed.unionByName(stored).groupingSets([["trade_date", "symbol"], ["trade_date"]], "trade_date", "symbol").agg(
+        F.sum("feed").alias("feed_trades"), F.sum("fact").alias("fact_trades"), F.grouping("symbol").alias("total"))
+    return counts.where("total = 1 OR feed_trades != fact_trades").select("trade_date", "symbol", "feed_trades", "fact_trades")
+
+
 FACT_TABLE = "warehouse.fact_share_revenue"
 
 

@@ -125,17 +125,19 @@ def _sliced_stream_input(spark, mid_dir, slices=8):
 
 def test_windowed_volume_and_load_do_not_depend_on_micro_batches(spark, mid_dir):
     folder = _sliced_stream_input(spark, mid_dir)
-    path = f"{mid_dir}/chain_tx.parquet"
-    sink, ckpt = new_work_dir(spark, "vol-sink"), new_work_dir(spark, "vol-ckpt")
-    q = streaming.windowed_volume_stream(streaming.read_stream(spark, folder, max_files_per_trigger=1),
-                                         streaming.most_frequent_contract(spark, path), sink, ckpt)
-    q.awaitTermination()
-    assert q.exception() is None
-    from tallyhouse.operators.latest import latest_per_key
-
-    many = latest_per_key(spark.read.parquet(sink).drop("batch"), ["window_start"], ["batch_id"]).select(
-        "window_start", "tx", "amount", (F.col("hot_rows") / F.col("tx")).alias("hot_share"))
-    single = streaming.stream_windowed_volume(spark, mid_dir)
+    work, lateness = new_work_dir(spark, "volume"), streaming.arrival_lateness(spark.read.parquet(folder), "source_created_at")
+
+    def volume():
+        return streaming.WindowedVolume(spark, streaming.read_stream(spark, folder, max_files_per_trigger=1), work, lateness)
+
+    first = volume()
+    first.start().awaitTermination()
+    early = spark.read.parquet(first.sink)
+    closed = early.count()
+    many = volume().finish()  # as after a restart
+    assert 0 < closed < many.count() and early.exceptAll(many).isEmpty()
+    many = many.select("window_start", "tx", "amount")
+    single = streaming.stream_windowed_volume_append(spark, mid_dir)
     assert many.exceptAll(single).count() == 0 and single.exceptAll(many).count() == 0
 
     load = streaming.StreamingLoad(spark, new_work_dir(spark, "stream-load"))
