@@ -54,18 +54,22 @@ class _Tokens:
         self.docs = np.repeat(np.arange(len(counts)), self.counts)
 
     def features(self) -> np.ndarray:
-        """The weight rows of each token's context."""
+        """The weight rows of each token's context: one line for each kind of feature."""
         place = np.arange(len(self.docs)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
         one, two, three = (np.where(place >= back, np.roll(self.hashes, back), np.uint64(0)) for back in (1, 2, 3))
         rows = [one + np.uint64(11), one * np.uint64(3) + two * np.uint64(5) + np.uint64(13), two + np.uint64(17), three + np.uint64(19)]
-        return np.stack([(mixed(row) % np.uint64(BUCKETS)).astype(np.int32) for row in rows], axis=1)
+        return np.stack([(mixed(row) % np.uint64(BUCKETS)).astype(np.intp) for row in rows])
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each distinct token of a run of texts: how often it is trained on, and where it occurs."""
     for part in text_slices(batches):
         tokens = _Tokens(part.column("text"))
-        order = np.lexsort((tokens.docs, tokens.hashes))
+        # Sorted by hash, then by place, which the low bits hold. Words whose hashes differ in those bits
+        # alone may alternate; they then have several rows, which add up like those of other texts.
+        bits = np.uint64(len(tokens.hashes).bit_length())
+        order = np.sort((tokens.hashes >> bits << bits) | np.arange(len(tokens.hashes), dtype=np.uint64))
+        order = (order & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.intp)
         word, doc = tokens.hashes[order], tokens.docs[order]
         first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (doc[1:] != doc[:-1])]))
         times = np.diff(np.append(first, len(word)))
@@ -97,9 +101,10 @@ def _sum_by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The score of each class (row) for each token (column), less the token's largest one."""
-    scores = weights[rows[:, 0]] + bias
-    for i in range(1, rows.shape[1]):
-        scores += weights[rows[:, i]]
+    # Weight rows are below BUCKETS by construction; clipping spares a check of each.
+    scores = weights.take(rows[0], axis=0, mode="clip") + bias
+    for of_kind in rows[1:]:
+        scores += weights.take(of_kind, axis=0, mode="clip")
     scores = np.ascontiguousarray(scores.T)  # sums over classes are then sums of whole rows
     return scores - scores.max(axis=0)
 
@@ -120,12 +125,12 @@ def _train(start: np.ndarray, bias: np.ndarray):
         for part in text_slices(batches, max_bytes=_SLICE_BYTES):
             tokens = _Tokens(part.column("text"))
             features = tokens.features()
-            for at in range(0, len(features), _CHUNK):
-                rows, classes = features[at:at + _CHUNK], tokens.classes[at:at + _CHUNK]
+            for at in range(0, features.shape[1], _CHUNK):
+                rows, classes = features[:, at:at + _CHUNK], tokens.classes[at:at + _CHUNK]
                 gradient = np.exp(_scores(weights, bias, rows))
                 gradient /= gradient.sum(axis=0)
-                gradient[classes, np.arange(len(rows))] -= 1
-                touched, place = _distinct(rows.ravel(order="F"))
+                gradient[classes, np.arange(len(classes))] -= 1
+                touched, place = _distinct(rows.ravel())
                 sizes = np.bincount(place).astype(np.float32)
                 sums = np.array([np.bincount(place, np.tile(of_class, _FEATURES)) for of_class in gradient], np.float32)
                 weights[touched] -= (sums * (STEP / (sizes + 4))).T
@@ -171,7 +176,7 @@ def _score(weights: np.ndarray, bias: np.ndarray, class_logs: np.ndarray):
             features, logs = tokens.features(), np.empty(len(tokens.docs))
             for at in range(0, len(logs), _CHUNK):
                 classes = tokens.classes[at:at + _CHUNK]
-                scores = _scores(weights, bias, features[at:at + _CHUNK])
+                scores = _scores(weights, bias, features[:, at:at + _CHUNK])
                 found = scores[classes, np.arange(len(classes))] - np.log(np.exp(scores).sum(axis=0))
                 logs[at:at + _CHUNK] = found / np.log(10) - class_logs[classes]
             yield pa.RecordBatch.from_arrays([
