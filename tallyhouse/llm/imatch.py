@@ -5,6 +5,10 @@ that are everywhere nor words that hardly occur. From it, random subsets of seve
 drawn. A document has one hash per subset: that of its distinct terms in the subset, in order. An
 edit changes only the hashes of subsets that hold a changed term, so the share of equal hashes
 says how alike two documents are.
+
+Some texts have hardly any usable subset of the lexicon: short ones, very long ones, and those
+whose terms a large group of near copies has made common. So every document also has hashes of
+subsets of all its terms, each made sparser until it holds a single term.
 """
 
 from __future__ import annotations
@@ -21,16 +25,33 @@ MIN_SHARE, MAX_SHARE = 0.0005, 0.05
 DENSITIES, SUBSETS_EACH = (4, 16, 64, 256, 1024), 6
 #: A subset with more of a document's terms than this changes with any edit and is left out.
 MAX_SUBSET_TERMS = 4
-#: A document with fewer lexicon terms has the hash of all its terms as its fingerprint.
+#: With fewer lexicon terms, only the subsets of all terms count.
 MIN_TERMS = 8
+#: Subsets of all terms, each with one of a document's terms: the first in a random order.
+SINGLE_TERMS = 12
 
 
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[\x20\x09-\x0D]+"))
 
 
+def _first_term(terms: Column, order: int) -> Column:
+    return F.array_min(F.transform(terms, lambda term: F.hash(term, F.lit(order))))
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` without later copies. Only hashes and ids are compared; the texts stay where they are."""
+    hashes = texts.select("id", F.xxhash64("text").alias("hash"))
+    copies = stored(hashes.join(hashes.groupBy("hash").agg(F.min("id").alias("id")), "id", "left_anti").select("id"), "copies")
+    return texts.join(copies, "id", "left_anti")
+
+
 def lexicon(texts: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
-    """Terms in the frequency band: ``term``, ``number`` (a hash) and ``subsets`` (a bit for each)."""
+    """Terms in the frequency band: ``term``, ``number`` (a hash) and ``subsets`` (a bit for each).
+
+    Equal texts count once, so a text that is copied often keeps its terms.
+    """
+    texts = _distinct_texts(texts)
     total = texts.count()
     subsets = F.lit(0)
     for i in range(len(DENSITIES) * SUBSETS_EACH):
@@ -44,31 +65,46 @@ def lexicon(texts: DataFrame, min_share: float = MIN_SHARE, max_share: float = M
 def fingerprints(texts: DataFrame, terms: DataFrame, *keys: str) -> DataFrame:
     """``prints``, the subset hashes of each text, by the key columns; NULL for a subset left out.
 
-    A text with few lexicon terms has a single hash, that of all its terms.
+    Hashes of lexicon subsets come first, those of ``SINGLE_TERMS`` subsets of all terms last.
     """
-    terms_of = _terms(F.col("text"))
-    words = texts.select(*keys, terms_of.alias("words"), F.hash(F.sort_array(terms_of)).alias("all"))
+    # The outer one-element array makes Spark split a text once, not once per hash.
+    split = F.transform(F.array(_terms(F.col("text"))), lambda words: F.struct(
+        words.alias("words"), F.array(*(_first_term(words, order) for order in range(SINGLE_TERMS))).alias("singles")))[0]
+    words = texts.select(*keys, split.alias("of")).select(*keys, "of.words", "of.singles")
     # The NULL at the end keeps a row of texts without lexicon terms; other terms go before the sum.
-    rows = words.select(*keys, "all", F.explode(F.array_append("words", F.lit(None))).alias("term"))
+    rows = words.select(*keys, "singles", F.explode(F.array_append("words", F.lit(None))).alias("term"))
     found = rows.join(F.broadcast(terms), "term", "left").where("number IS NOT NULL OR term IS NULL").groupBy(*keys).agg(
-        F.first("all").alias("all"), F.sort_array(F.collect_set(F.when(F.col("number").isNotNull(), F.struct("number", "subsets")))).alias("terms"))
+        F.first(F.when(F.col("term").isNull(), F.col("singles")), ignorenulls=True).alias("singles"),
+        F.sort_array(F.collect_set(F.when(F.col("number").isNotNull(), F.struct("number", "subsets")))).alias("terms"))
 
     def hashes(terms: Column) -> Column:
         chosen = F.transform(F.sequence(F.lit(0), F.lit(len(DENSITIES) * SUBSETS_EACH - 1)),
                              lambda i: F.filter(terms, lambda t: F.getbit(t.subsets, i) == 1))
-        each = F.transform(chosen, lambda ts: F.when(F.size(ts).between(1, MAX_SUBSET_TERMS), F.hash(ts.number)))
-        return F.when(F.size(terms) < MIN_TERMS, F.array("all")).otherwise(each)
+        return F.transform(chosen, lambda ts: F.when(F.size(ts).between(1, MAX_SUBSET_TERMS), F.hash(ts.number)))
+
+    def enough(terms: Column, each: Column) -> Column:
+        known = (F.size(terms) >= MIN_TERMS)
+        return F.when(known, each).otherwise(F.array_repeat(F.lit(None).cast("int"), len(DENSITIES) * SUBSETS_EACH))
 
-    # The outer one-element array makes Spark sort the terms once, not once per subset.
-    return found.select(*keys, F.transform(F.array("terms"), hashes)[0].alias("prints"))
+    # As above: the terms are sorted once, not once per subset.
+    each = found.select(*keys, "singles", F.transform(F.array("terms"), lambda ts: F.struct(ts.alias("terms"), hashes(ts).alias("each")))[0].alias("of"))
+    return each.select(*keys, F.concat(enough(F.col("of.terms"), F.col("of.each")), "singles").alias("prints"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal hashes among the subsets that either fingerprint has; equal ones: 1."""
-    pairs = F.arrays_zip(a.alias("a"), b.alias("b"))
-    both = F.size(F.filter(pairs, lambda p: p.a == p.b))
-    either = F.size(F.filter(pairs, lambda p: p.a.isNotNull() | p.b.isNotNull()))
-    return F.when(a.eqNullSafe(b), 1.0).when((F.size(a) != F.size(b)) | (either == 0), 0.0).otherwise(both / either)
+    """The share of equal hashes among the subsets that either fingerprint has; equal ones: 1.
+
+    Lexicon subsets are compared if both texts have them, subsets of all terms otherwise.
+    """
+    of_lexicon = len(DENSITIES) * SUBSETS_EACH
+
+    def share(start: int, length: int) -> Column:
+        pairs = F.arrays_zip(F.slice(a, start, length).alias("a"), F.slice(b, start, length).alias("b"))
+        either = F.size(F.filter(pairs, lambda p: p.a.isNotNull() | p.b.isNotNull()))
+        return F.size(F.filter(pairs, lambda p: p.a == p.b)) / either
+
+    known = [F.size(F.array_compact(F.slice(x, 1, of_lexicon))) > 0 for x in (a, b)]
+    return F.when(known[0] & known[1], share(1, of_lexicon)).otherwise(share(of_lexicon + 1, SINGLE_TERMS))
 
 
 def _text(prints: Column) -> Column:

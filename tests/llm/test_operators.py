@@ -170,6 +170,22 @@ def test_fingerprints_follow_edits(docs, texts, nothing):
     assert imatch.fingerprint_stability(nothing).isEmpty()
 
 
+def test_fingerprints_of_copied_texts(spark):
+    rng = random.Random(8)
+    words = lambda n, first="w": [f"{first}{rng.randrange(30_000)}" for _ in range(n)]
+    copied, near = words(200, "c"), words(200, "n")
+    made_up = {i: " ".join(words(200)) for i in range(100)}
+    made_up |= {i: " ".join(copied) for i in range(100, 150)}
+    made_up |= {i: " ".join([*near[:i - 150], "x", *near[i - 149:]]) for i in range(150, 200)}
+    texts = spark.createDataFrame(list(made_up.items()), "id long, text string")
+    terms = {r.term for r in imatch.lexicon(texts).collect()}
+    # Terms that fall into no subset, about a tenth, are left out of every lexicon.
+    assert len(set(copied) & terms) > 0.8 * len(set(copied))
+    got = by_id(imatch.fingerprint_stability(texts, "id", "text"), "id")
+    # Near copies are alike, also when their last third gives way to another text.
+    assert min(got[i].near_next for i in range(151, 200)) > 0.5 and got[150].near_edited > 0.2
+
+
 def test_quality_selection_on_held_out_labels(spark, data_root, docs, nothing):
     path = f"{data_root}/sf0.1"
     table, labels = spark.read.parquet(f"{path}/documents.parquet"), spark.read.parquet(f"{path}/labels.parquet")
