@@ -25,8 +25,8 @@ MIN_SHARE, MAX_SHARE = 0.0005, 0.05
 DENSITIES, SUBSETS_EACH = (4, 16, 64, 256, 1024), 6
 #: A subset with more of a document's terms than this changes with any edit and is left out.
 MAX_SUBSET_TERMS = 4
-#: With fewer lexicon terms, only the subsets of all terms count.
-MIN_TERMS = 8
+#: With fewer lexicon terms or fewer hashes from them, only the subsets of all terms count.
+MIN_TERMS, MIN_HASHES = 8, 4
 #: Subsets of all terms, each with one of a document's terms: the first in a random order.
 SINGLE_TERMS = 12
 
@@ -83,7 +83,7 @@ def fingerprints(texts: DataFrame, terms: DataFrame, *keys: str) -> DataFrame:
         return F.transform(chosen, lambda ts: F.when(F.size(ts).between(1, MAX_SUBSET_TERMS), F.hash(ts.number)))
 
     def enough(terms: Column, each: Column) -> Column:
-        known = (F.size(terms) >= MIN_TERMS)
+        known = (F.size(terms) >= MIN_TERMS) & (F.size(F.array_compact(each)) >= MIN_HASHES)
         return F.when(known, each).otherwise(F.array_repeat(F.lit(None).cast("int"), len(DENSITIES) * SUBSETS_EACH))
 
     # As above: the terms are sorted once, not once per subset.

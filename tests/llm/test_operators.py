@@ -186,6 +186,16 @@ def test_fingerprints_of_copied_texts(spark):
     assert min(got[i].near_next for i in range(151, 200)) > 0.5 and got[150].near_edited > 0.2
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    long = [" ".join(f"{x}{i}" for i in range(60_000)) for x in "abc"]
+    long = spark.createDataFrame([(0, long[0]), (1, long[1]), (2, long[0] + " more")], "id long, text string")
+    lexicon = imatch.lexicon(long, 0, 1)
+    prints = {r.id: r.prints for r in imatch.fingerprints(long, lexicon, "id").collect()}
+    pairs = spark.createDataFrame([(prints[0], prints[1]), (prints[0], prints[2])], "a array<int>, b array<int>")
+    unrelated, edited = (r[0] for r in pairs.select(imatch.likeness(F.col("a"), F.col("b"))).collect())
+    assert unrelated == 0 and edited > 0.9
+
+
 def test_quality_selection_on_held_out_labels(spark, data_root, docs, nothing):
     path = f"{data_root}/sf0.1"
     table, labels = spark.read.parquet(f"{path}/documents.parquet"), spark.read.parquet(f"{path}/labels.parquet")
