@@ -60,13 +60,12 @@ def _weigh(ratios: np.ndarray):
     return run
 
 
-def log_ratios(texts: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> tuple[np.ndarray, float]:
-    """The log ratio of target to raw probability of each bucket, and the share of good labels.
+def log_ratios(texts: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> np.ndarray:
+    """The log ratio of target to raw probability of each bucket.
 
     ``texts`` has columns ``id`` and ``text``; ``labels`` has ``id`` and ``good``.
     """
     known = stored(labels.where("id IS NOT NULL AND good IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(max_labels), "labels")
-    share = known.agg(F.avg(F.col("good").cast("double"))).first()[0]
     good = known.where("good").distinct()
     counts = texts.join(F.broadcast(good), "id", "left").select("text", "good") \
         .mapInArrow(_count, "bucket long, raw long, target long") \
@@ -74,7 +73,7 @@ def log_ratios(texts: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     raw[counts["bucket"]] += counts["raw"]
     target[counts["bucket"]] += counts["target"]
-    return np.log(target / target.sum()) - np.log(raw / raw.sum()), 1.0 if share is None else share
+    return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
 def _kth_largest_rank(ranks: DataFrame, k: int) -> int:
@@ -91,24 +90,44 @@ def _kth_largest_rank(ranks: DataFrame, k: int) -> int:
     return prefix
 
 
+def _number_good(weighed: DataFrame, labels: DataFrame) -> int:
+    """How many documents have a log weight above the one that divides good from bad labels.
+
+    As many labelled documents lie above the dividing weight as have a good label.
+    """
+    judged = stored(weighed.join(labels.where("good IS NOT NULL"), "id").select("log_weight", "good"), "labelled-weights")
+    low, high, known, good = judged.agg(F.min("log_weight"), F.max("log_weight"), F.count("*"), F.count_if("good")).first()
+    total = weighed.count()
+    if good == known:
+        return total
+    if not good or low == high:
+        return round(total * good / known)
+    rank = F.floor((F.col("log_weight") - low) / (high - low) * ((1 << _RANK_BITS) - 1))
+    ranks = judged.select(rank.alias("rank"))
+    last = _kth_largest_rank(ranks, good)
+    below = ranks.where(F.col("rank") < last).agg(F.max("rank")).first()[0]
+    return weighed.where(rank >= (last if below is None else (last + below) / 2)).count()
+
+
 def select_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "quality", keep_share: float | None = None, seed: int = 1) -> DataFrame:
     """Keep the documents that importance resampling draws.
 
     ``labels`` says for some ids whether the text is good (1) or not (0). ``keep_share`` of all
-    documents is kept; by default the share of good ones among the labels. Returns one row per
+    documents is kept; by default as many as have a log weight like that of good labels. Returns one row per
     document: its id, ``n_features``, ``log_weight``, ``priority`` (log weight plus Gumbel noise
     that depends on id and seed only) and ``kept``. A text without words (NULL, empty) has the
-    log weight 0; documents that tie with the last one kept are kept too; without labels all are
-    kept; an empty table gives no rows. Ids must be unique integers.
+    log weight 0; documents that tie with the last one kept are kept too; without labels of
+    documents all are kept; an empty table gives no rows. Ids must be unique integers.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    ratios, share = log_ratios(texts, labels.select(F.col(id_column).cast("long").alias("id"), (F.col(label_column) == 1).alias("good")))
+    known = labels.select(F.col(id_column).cast("long").alias("id"), (F.col(label_column) == 1).alias("good"))
+    ratios = log_ratios(texts, known)
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 0.5) / float(1 << 53)
     weighed = stored(texts.mapInArrow(_weigh(ratios), "id long, n_features long, log_weight double")
                      .withColumn("priority", F.col("log_weight") - F.log(-F.log(chance))), "weights")
     low, high, total = weighed.agg(F.min("priority"), F.max("priority"), F.count("*")).first()
-    wanted = round(total * (share if keep_share is None else keep_share))
+    wanted = _number_good(weighed, known) if keep_share is None else round(total * keep_share)
     if not total or wanted >= total or low == high:
         kept = F.lit(wanted > 0)
     elif not wanted:

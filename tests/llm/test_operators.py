@@ -208,6 +208,16 @@ def test_quality_selection_on_held_out_labels(spark, data_root, docs, nothing):
     assert quality.select_quality(nothing, no_labels).isEmpty()
 
 
+def test_quality_selection_keeps_all_good_texts(spark):
+    rng = random.Random(4)
+    text = lambda first: " ".join(f"{first}{rng.randrange(50)}" for _ in range(100))
+    made_up = [(i, text("bad" if i < 40 else "good")) for i in range(480)]
+    labels = spark.createDataFrame([(i, int(i >= 40)) for i in range(80)], "doc_id long, quality int")
+    got = by_id(quality.select_quality(spark.createDataFrame(made_up, "doc_id long, text string"), labels))
+    # Half of the labels are good, but eleven in twelve documents.
+    assert [i for i, r in got.items() if r.kept != (i >= 40)] == []
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.Example.org/es/1?x", "https://example.org/en/12", "https://example.org/en/2", "http://x.com/fr/", "http://x.com/de/#a",
             "http://notorg/fr/", "http://x.org", None, "", "no url", "http://x.net/en/1", "http://x.com?u=http://y.org/es/"]
