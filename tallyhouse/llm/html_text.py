@@ -7,8 +7,8 @@ template; they are kept if they nest, that is, if what encloses them belongs to
 What is left on a page are the slots that the template was filled with. Those that stand in the
 page's article, outside of parts that serve other ends, are its main text.
 
-Occurrence vectors are never held: each page adds one hash of (page, count) to its tokens, so a
-host with very many pages is summed up before the shuffle like any other.
+Occurrence vectors are never held: each distinct article adds one hash of (article, count) to its
+tokens, so a host with very many pages is summed up like any other.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.store import read_columns, stored
 from tallyhouse.llm.words import text_slices
 
-#: A template token stands on this share of a host's pages, of which there must be so many.
+#: A template token stands on this share of a host's pages with distinct articles, of which there must be so many.
 MIN_SHARE, MIN_PAGES = 0.9, 10
 _ROOT = "root"
 
@@ -105,34 +105,47 @@ def _token(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
-def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each token of a host: its part of the occurrence vector, and the token that encloses it."""
+def _article(blocks: list[Block]) -> list[Block]:
+    """The blocks of the page's article; without an article element, those of its body."""
+    own = [block for block in blocks if block[3]]
+    return [block for block in own if block[2]] or own
+
+
+def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each token occurs on pages with the same article, and the token that encloses it."""
     for part in text_slices(batches, "html"):
-        found: dict[tuple[str, int], list[int]] = {}
-        for page, host, text in zip(*(part.column(c).to_pylist() for c in ("id", "host", "html"))):
+        found: dict[tuple[str, int, int], list[int]] = {}
+        for host, text in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
             blocks, counts = page_blocks(text or "")
+            article = _token("", "\n".join(block[1] for block in _article(blocks)))
             tokens = Counter({(_token(path), _token(path.rpartition("/")[0])): n for path, n in counts.items()})
             tokens.update((_token(path, text), _token(path)) for path, text, *_ in blocks)
+            tokens[_token(_ROOT), _token(_ROOT)] = 1
             for (token, above), n in tokens.items():
-                row = found.setdefault((host, token), [above, 0, 0])
-                row[1] ^= xxhash.xxh64_intdigest(f"{page} {n}")
-                row[2] += 1
-        rows = [(host, token, above, vector - (1 << 64) if vector >> 63 else vector, pages)
-                for (host, token), (above, vector, pages) in found.items()]
+                row = found.setdefault((host, token, article), [above, 0])
+                row[1] = max(row[1], n)
+        rows = [(*key, *row) for key, row in found.items()]
         types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
-                                         ["host", "token", "above", "vector", "pages"])
+                                         ["host", "token", "article", "above", "times"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each host: ``host`` and ``tokens``. ``pages`` has ``id``, ``host`` and ``html``."""
-    totals = stored(pages.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= MIN_PAGES), "host-totals")
-    tokens = pages.mapInArrow(_vectors, "host string, token long, above long, vector long, pages long") \
-        .groupBy("host", "token").agg(F.first("above").alias("above"), F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
-    frequent = stored(tokens.join(totals, "host").where(F.col("pages") >= MIN_SHARE * F.col("total")), "frequent-tokens")
+    """The template of each host: ``host`` and ``tokens``. ``pages`` has ``host`` and ``html``.
+
+    Pages with the same article count as one, so an article that is copied often isn't a template.
+    """
+    tokens = pages.mapInArrow(_occurrences, "host string, token long, article long, above long, times long") \
+        .groupBy("host", "token", "article").agg(F.first("above").alias("above"), F.max("times").alias("times")) \
+        .groupBy("host", "token").agg(F.first("above").alias("above"), F.bit_xor(F.xxhash64("article", "times")).alias("vector"),
+                                      F.count("*").alias("pages"))
+    common = stored(tokens.where(F.col("pages") >= MIN_SHARE * MIN_PAGES), "common-tokens")
+    # The root is on every page.
+    totals = common.where((F.col("token") == _token(_ROOT)) & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("total"))
+    frequent = stored(common.join(totals, "host").where(F.col("pages") >= MIN_SHARE * F.col("total")), "frequent-tokens")
     classes = frequent.groupBy("host", "vector").agg(F.collect_set("token").alias("members"), F.collect_set("above").alias("around"))
     known = frequent.groupBy("host").agg(F.collect_set("token").alias("all"))
-    nested = classes.join(known, "host").where(F.size(F.array_except("around", F.array_append("all", F.lit(_token(_ROOT))))) == 0)
+    nested = classes.join(known, "host").where(F.size(F.array_except("around", "all")) == 0)
     return nested.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("tokens"))
 
 
@@ -141,9 +154,9 @@ def _main_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(part.column("html").to_pylist(), part.column("tokens").to_pylist()):
             fixed = set(template or ())
-            slots = [block for block in page_blocks(page or "")[0] if block[3] and _token(block[0], block[1]) not in fixed]
-            inside = [block for block in slots if block[2]]
-            texts.append("\n".join(text for _, text, *_ in inside or slots))
+            article = _article(page_blocks(page or "")[0])
+            slots = [block for block in article if _token(block[0], block[1]) not in fixed]
+            texts.append("\n".join(text for _, text, *_ in slots or article))
         yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -154,12 +167,13 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     are joined by line breaks in page order. Returns one row per page: its id, the URL and
     ``text``, which is empty if there is none, as for NULL and empty pages. A page without an
     article element has the text of its body. Pages without a host are one host; of hosts with
-    few pages no template is deduced. An empty table gives no rows.
+    few distinct articles no template is deduced. If an article is nothing but template text, it stays
+    whole. An empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_column, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     kind = pages.schema[id_column].dataType.simpleString()
     found = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host.alias("host"))
-    template = stored(templates(found.select("id", "host", "html")), "templates")
+    template = stored(templates(found.select("host", "html")), "templates")
     return found.join(template, "host", "left").select("id", "url", "html", "tokens") \
         .mapInArrow(_main_text, f"id {kind}, url string, text string") \
         .withColumnsRenamed({"id": id_column, "url": url_column})

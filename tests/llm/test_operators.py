@@ -244,6 +244,15 @@ def test_page_text(spark):
     assert [got[i].text for i in (20, 21, 22, 23)] == ["", "", "plain © text", "a b"]
 
 
+def test_page_text_of_copied_pages(spark):
+    page = "<nav>N</nav><article><p>{}</p><p>Read more</p></article>"
+    pages = [(i, "http://copies.example/", page.format("one")) for i in range(20)] + [(20, "http://copies.example/", page.format("two"))]
+    pages += [(i, "http://h.example/", page.format(f"text {i}")) for i in range(30, 50)] + [(50, "http://h.example/", page.format(""))]
+    got = by_id(html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    assert {got[i].text for i in range(20)} == {"one\nRead more"}
+    assert got[30].text == "text 30" and got[50].text == "Read more"
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     before = docs.count()
