@@ -25,7 +25,7 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: Labelled URLs that the trees are fitted on, at most; also bounds the broadcast table of host endings.
+#: Labelled URLs that the trees are fitted on, at most. Host endings are counted over all labelled URLs.
 MAX_LABELS = 20_000
 _FEATURES = ["length", "depth", "digits", "entropy", "parameters", "ending_rate", "ending_count"]
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -52,6 +52,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return reduce(chain, sorted(rules, key=lambda r: -len(r[1] + r[2])), None)
 
 
+def _ending() -> Column:
+    return F.substring_index("host", ".", -1)
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     text = F.coalesce("url", F.lit(""))
     length = F.length(text)
@@ -62,7 +66,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
         (F.length(F.regexp_replace(text, r"[^0-9]+", "")) / F.greatest(length, F.lit(1))).alias("digits"),
         F.coalesce(F.aggregate(shares, F.lit(0.0), lambda total, p: total - p * F.log2(p)), F.lit(0.0)).alias("entropy"),
         F.when(text.contains("?"), F.size(F.split(F.regexp_extract(text, r"\?([^#]*)", 1), "&"))).otherwise(0).alias("parameters"),
-        F.substring_index("host", ".", -1).alias("ending"))
+        _ending().alias("ending"))
 
 
 def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -78,21 +82,22 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     parts = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"),
                          host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
     ruled = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    sample = stored(_lexical(ruled.where("match IS NOT NULL").withColumn("label", (F.col("match.verdict") == "block").cast("double"))
-                             .orderBy(F.xxhash64("url"), "id").limit(max_labels)), "labelled-urls")
-    rate = sample.agg(F.avg("label")).first()[0]
+    labelled = ruled.where("match IS NOT NULL").withColumn("label", (F.col("match.verdict") == "block").cast("double"))
+    by_ending = stored(labelled.groupBy(_ending().alias("ending")).agg(F.sum("label").alias("blocked"), F.count("*").alias("urls")), "host-endings")
+    rate = by_ending.agg(F.sum("blocked") / F.sum("urls")).first()[0]
     decided = ruled.where("match IS NOT NULL").select(
         "id", "host", "path", "match.rule", "match.verdict", F.lit(None).cast("double").alias("block_probability"))
     rest = ruled.where("match IS NULL").drop("match")
     if rate is None or rate in (0.0, 1.0):
         judged = rest.withColumn("block_probability", F.lit(rate or 0.0))
     else:
-        endings = sample.groupBy("ending").agg(
-            ((F.sum("label") + rate) / (F.count("*") + 1)).alias("ending_rate"), F.count("*").cast("double").alias("ending_count"))
+        sample = stored(_lexical(labelled.orderBy(F.xxhash64("url"), "id").limit(max_labels)), "labelled-urls")
+        endings = by_ending.select("ending", ((F.col("blocked") + rate) / (F.col("urls") + 1)).alias("ending_rate"),
+                                   F.col("urls").cast("double").alias("ending_count"))
         vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
 
         def featured(urls: DataFrame) -> DataFrame:
-            known = urls.join(F.broadcast(endings), "ending", "left").fillna({"ending_rate": rate, "ending_count": 0.0})
+            known = urls.join(endings, "ending", "left").fillna({"ending_rate": rate, "ending_count": 0.0})
             return vectors.transform(known)
 
         trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=seed).fit(featured(sample).select("features", "label"))

@@ -232,6 +232,16 @@ def test_url_rules_and_trees(spark):
     assert url_filter.judge_urls(pages.limit(0)).isEmpty()
 
 
+def test_url_trees_know_rare_host_endings(spark):
+    endings = [f"{a}{b}" for a in "klmnp" for b in "qrstvwxz"]
+    verdict = {e: ("block", "allow")[n % 2] for n, e in enumerate(endings)}
+    urls = [(n, f"http://site.{e}/{'ruled' if k else 'other'}/{n % 10}") for n, (e, k) in enumerate((e, k) for e in endings for k in range(10))]
+    rules = [(v, e, "/ruled/") for e, v in verdict.items()]
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules=rules, max_labels=60)
+    rest = got.where("rule IS NULL").collect()
+    assert len(rest) == 40 and [r.host for r in rest if r.verdict != verdict[r.host[5:]]] == []
+
+
 def test_page_text(spark):
     page = """<!doctype html><html><head><title>T</title><script>var a="</p><p>x";</script></head><body><header>H</header><nav><a>N</a></nav>
         <article><h1>A &amp; b</h1><p>one  <b>two</b>
