@@ -2,6 +2,7 @@
 
 Every stage is a function of the session, the documents its predecessor kept, and the folder that
 holds the other tables. All stages but the last return documents with the columns they came with.
+Documents are told apart by ``doc_id``: a stage refuses documents with missing or repeated ids.
 """
 
 from __future__ import annotations
@@ -18,27 +19,38 @@ from tallyhouse.llm.substring_dedup import without_repeats
 from tallyhouse.llm.vocabulary import default_path
 
 
+def _require_ids(docs: DataFrame) -> None:
+    """Joins on the id would lose documents without one, and mix up or multiply those that share one."""
+    odd = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").first()
+    if odd:
+        raise ValueError(f"doc_id must be filled and unique, but {odd['count']} documents have {odd['doc_id']}")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that quality selection, learnt from the ``labels`` table, rejects."""
+    _require_ids(docs)
     return _without(docs, select_quality(docs, read_columns(spark, data_dir, "labels", "doc_id", "quality")).where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal text keep the one with the smallest id."""
+    _require_ids(docs)
     return _without(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
+    _require_ids(docs)
     return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too; a text that loses nothing stays as it is."""
+    _require_ids(docs)
     kept = without_repeats(docs).select("doc_id", "kept").alias("cut")
     new = {"text": F.col("cut.kept"), "n_chars": F.coalesce(F.length("cut.kept"), F.lit(0)).cast("long")}
     return docs.alias("doc").drop("text").join(kept, "doc_id").select(
@@ -47,6 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places of all documents in training sequences of 2048 tokens."""
+    _require_ids(docs)
     return packed_sequences(docs, default_path("byte_bpe_50k.json"))
 
 

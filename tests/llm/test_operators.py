@@ -272,3 +272,11 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         docs = corpus_pipeline.stored(kept, "stage")
     assert 0 < docs.count() < before
     assert corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count() == docs.count()
+
+
+@pytest.mark.parametrize("ids", [[1, None], [1, 2, 2]])
+def test_pipeline_stages_refuse_missing_and_repeated_ids(spark, ids):
+    docs = spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES:
+        with pytest.raises(ValueError, match="filled and unique"):
+            stage(spark, docs, "")
