@@ -15,6 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours under its smallest one, then does the same for its smaller neighbours, which ends
     in one star per component after a number of passes that grows with the logarithm of its
     size. A node with very many links only meets its own minimum in a join, never a list of them.
+    The minimum is stored first, so that Spark can split the rows of such a node.
     """
     def linked(a: str, b: str) -> DataFrame:
         return edges.select(F.col(a).alias("node"), F.col(b).alias("near"))
@@ -23,12 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = linked("a", "b").unionByName(linked("b", "a"))
-        least = both.groupBy("node").agg(F.min("near").alias("low")).select("node", F.least("node", "low").alias("low"))
+        least = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("low")), "least-nodes")
         edges = both.join(least, "node").where("near > node").select(F.col("near").alias("a"), F.col("low").alias("b"))
         edges = stored(edges.where("a != b").distinct(), "large-stars")
 
         down = linked("a", "b")
-        least = down.groupBy("node").agg(F.min("near").alias("low"))
+        least = stored(down.groupBy("node").agg(F.min("near").alias("low")), "least-nodes")
         edges = down.join(least, "node").where("near != low").select(F.col("near").alias("a"), F.col("low").alias("b")) \
             .unionByName(least.select(F.col("node").alias("a"), F.col("low").alias("b")))
         edges = stored(edges.distinct(), "small-stars")
