@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.graph import connected_components
@@ -31,6 +31,11 @@ BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 20
 _ORDER_SEEDS = (0x632BE59BD9B4E019, 0xD1342543DE82EF95, 0x2545F4914F6CDD1D)
 _COLUMNS = 1 << 13
+_SLICE_BYTES = 4 << 20
+# The first tokens are this part of a set longer than needed to share one with each similar set,
+# so that they share as many more.
+_SPARE = 10
+_SPOTS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,29 +65,52 @@ def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
-def _spare(sizes):
-    """By how many tokens the first tokens go beyond the least number that finds every link."""
-    return sizes // 10
-
-
-def _set_batches(size: int, percent: int, whole: bool):
+def _set_batches(size: int, percent: int):
+    """The name of each text's set, its number of shingles and its first tokens."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=4 << 20):
+        for part in text_slices(batches, max_bytes=_SLICE_BYTES):
             hashes, sizes = shingle_sets(part.column("text"), size)
             names = np.concatenate([[0], np.cumsum(mixed(hashes.view(np.uint64) + np.uint64(_ORDER_SEEDS[0])), dtype=np.uint64)])
             ends = np.cumsum(sizes)
             names = (names[ends] - names[ends - sizes]).view(np.int64)
-            taken = sizes
-            if not whole:
-                taken = np.where(sizes > 0, sizes - least_shared(sizes, percent) + np.maximum(1, _spare(sizes)), 0)
-                place = np.arange(len(hashes)) - np.repeat(ends - sizes, sizes)
-                hashes = hashes[place < np.repeat(taken, sizes)]
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(taken)]), pa.int32()), pa.array(hashes))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(names), lists], ["id", "n", "name", "tokens"])
+            taken = np.where(sizes > 0, sizes - least_shared(sizes, percent) + np.maximum(1, sizes // _SPARE), 0)
+            place = np.arange(len(hashes)) - np.repeat(ends - sizes, sizes)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(names), _lists(
+                hashes[place < np.repeat(taken, sizes)], taken)], ["id", "n", "name", "tokens"])
 
     return run
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
+def _marked_sets(size: int, marks: np.ndarray):
+    """Whole sets of the texts whose spot is marked."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spots = batch.column("spot").to_numpy()
+            batch = batch.filter(pa.array((marks[spots >> 3] >> (spots & 7) & 1).astype(bool)))
+            for part in text_slices([batch], max_bytes=_SLICE_BYTES):
+                hashes, sizes = shingle_sets(part.column("text"), size)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), _lists(hashes, sizes)], ["id", "n", "tokens"])
+
+    return run
+
+
+def _spot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_SPOTS)).cast("int")
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the spots of all ids; it spares texts that surely have no part from being hashed again."""
+    marks = np.zeros(_SPOTS // 8, np.uint8)
+    found = ids.select(_spot("id").alias("spot")).groupBy(F.expr("spot >> 3").alias("at")) \
+        .agg(F.bit_or(F.expr("1 << (spot & 7)")).alias("bits")).toArrow()
+    marks[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return marks
+
+
 def _common(rows: np.ndarray, tokens: np.ndarray, n_rows: int) -> np.ndarray:
     """How many tokens each two rows have in common, from (row, token) pairs."""
     _, column, held = np.unique(tokens, return_inverse=True, return_counts=True)
@@ -121,7 +149,7 @@ def linked_sets(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarr
 def _block_links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        nodes = table.column("node").to_numpy()
+        nodes = table.column("id").to_numpy()
         links = np.zeros((0, 0), bool)
         if len(nodes) > 1:
             lists = table.column("tokens").chunk(0)
@@ -138,27 +166,27 @@ def _block_links(percent: int):
     return run
 
 
-def _candidates(heads: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The distinct sets (``node``, ``n``, ``tokens``: the first ones) that share enough of their first tokens with others."""
-    tokens = heads.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1").select("token")
-    shared = heads.select("id", "n", F.explode("tokens").alias("token")).join(stored(tokens, "shared-tokens"), "token")
+def _sharing(firsts: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``n`` of the sets that share enough of their first ``tokens`` with other rows to be similar to one."""
+    dealt = firsts.select("id", "n", F.explode("tokens").alias("token"))
+    tokens = stored(dealt.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
     # The smallest set that can be similar to one of n tokens holds percent * n / 100.
-    needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 10))
-    enough = shared.groupBy("id", "n").count().where(F.col("count") >= needed).select(F.col("id").alias("node"))
-    return heads.withColumnRenamed("id", "node").join(enough.join(nodes.select("node"), "node", "left_semi"), "node").select("node", "n", "tokens")
+    needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / _SPARE))
+    return dealt.join(tokens, "token").groupBy("id", "n").count().where(F.col("count") >= needed).select("id", "n")
 
 
-def _blocks(candidates: DataFrame) -> DataFrame:
-    """Where candidates meet: ``hub``, ``low``, ``high``, ``node``; any two with a common token meet at least once."""
-    lists = stored(candidates.select("node", "n", F.explode("tokens").alias("token")), "token-lists")
-    hubs = stored(lists.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held"), "hubs")
-    members = stored(lists.join(hubs, "token").select("hub", "node", "n").distinct(), "groups")
+def _blocks(firsts: DataFrame, percent: int) -> DataFrame:
+    """Where sets meet: ``hub``, ``low``, ``high``, ``id``; any two with a common first token meet at least once."""
+    enough = F.expr(f"n - ceil(n * {percent} / 100) + 1").cast("int")
+    lists = stored(firsts.select("id", "n", F.explode(F.slice("tokens", F.lit(1), enough)).alias("token")), "token-lists")
+    hubs = stored(lists.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held"), "hubs")
+    members = stored(lists.join(hubs, "token").select("hub", "id", "n").distinct(), "groups")
     sizes = stored(members.groupBy("hub").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_TOKENS)).cast("int").alias("blocks")), "group-sizes")
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     others = F.when(F.col("blocks") == 1, F.array("own")).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    return members.join(sizes, "hub").withColumn("own", own).select("hub", "node", "own", F.explode(others).alias("other")) \
-        .select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
+    return members.join(sizes, "hub").withColumn("own", own).select("hub", "id", "own", F.explode(others).alias("other")) \
+        .select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -172,16 +200,22 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     table gives no rows; other columns are not looked at. Shingles are told apart by 64-bit hashes.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    schema = "id long, n long, name long, tokens array<long>"
-    heads = stored(texts.mapInArrow(_set_batches(shingle_words, min_percent, False), schema), "first-tokens")
-    nodes = stored(heads.where("n > 0").groupBy("n", "name").agg(F.min("id").alias("node")), "distinct-sets")
-    candidates = stored(_candidates(heads, nodes, min_percent), "candidates")
-    wanted = texts.join(candidates.select(F.col("node").alias("id")), "id", "left_semi")
-    sets = stored(wanted.mapInArrow(_set_batches(shingle_words, min_percent, True), schema).select(F.col("id").alias("node"), "tokens"), "sets")
-    links = _blocks(candidates).join(sets, "node").groupBy("hub", "low", "high").applyInArrow(_block_links(min_percent), "a long, b long")
-    components = connected_components(links)
-    groups = stored(nodes.join(components, "node", "left").select("n", "name", F.coalesce("component", "node").alias("component_id")), "components")
-    return heads.join(groups, ["n", "name"], "left").select(
+    heads = stored(texts.mapInArrow(_set_batches(shingle_words, min_percent), "id long, n long, name long, tokens array<long>"), "first-tokens")
+    nodes = stored(heads.where("n > 0").groupBy("n", "name").agg(F.min("id").alias("id")), "distinct-sets")
+    candidates = stored(_sharing(heads, min_percent).join(nodes.select("id"), "id", "left_semi"), "candidates")
+
+    sets = stored(texts.withColumn("spot", _spot("id")).mapInArrow(
+        _marked_sets(shingle_words, _marks(candidates)), "id long, n long, tokens array<long>"), "sets")
+    taken = F.expr(f"n - ceil(n * {min_percent} / 100) + greatest(1, floor(n / {_SPARE}))").cast("int")
+    firsts = sets.select("id", "n", F.slice("tokens", F.lit(1), taken).alias("tokens")).join(candidates.select("id"), "id", "left_semi")
+    firsts = stored(firsts, "first-tokens")
+    # Without the copies of equal sets, fewer have enough in common with others.
+    firsts = firsts.join(stored(_sharing(firsts, min_percent), "candidates").select("id"), "id", "left_semi")
+
+    links = _blocks(firsts, min_percent).join(sets, "id").groupBy("hub", "low", "high").applyInArrow(_block_links(min_percent), "a long, b long")
+    components = connected_components(links).withColumnRenamed("node", "id")
+    groups = stored(nodes.join(components, "id", "left").select("n", "name", F.coalesce("component", "id").alias("component_id")), "components")
+    return heads.select("id", "n", "name").join(groups, ["n", "name"], "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
