@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,3 +70,25 @@ def freshness(targets: DataFrame, runs: DataFrame, as_of: datetime, threshold_ho
     return (targets.select("target_table").join(last, "target_table", "left")
             .withColumn("lag_hours", lag.cast("double"))
             .withColumn("stale", F.col("last_success").isNull() | (F.col("lag_hours") > threshold_hours)))
+
+
+def staging_checks(staged: DataFrame, table: str, keys: Sequence[str], received_at: str) -> DataFrame:
+    """Checks of a staged delivery before it is loaded, one aggregate, one row each.
+
+    ``null_keys`` counts rows without a key and blocks the load; ``repeated_rows`` (surplus exact
+    copies) and ``missing_days`` (days without rows between the first and the last) only report.
+    """
+    day = F.to_date(received_at)
+    missing_key = reduce(lambda a, b: a | b, (F.col(k).isNull() for k in keys))
+    found = staged.agg(
+        F.count_if(missing_key).alias("null_keys"),
+        (F.count("*") - F.count_distinct(F.struct(*staged.columns))).alias("repeated_rows"),
+        F.coalesce(F.datediff(F.max(day), F.min(day)) + 1 - F.count_distinct(day), F.lit(0)).cast("long").alias("missing_days"))
+    checks = F.array(*(F.struct(F.lit(c).alias("check_name"), F.col(c).alias("violations"), F.lit(c == "null_keys").alias("blocks"))
+                       for c in found.columns))
+    return found.select(F.lit(table).alias("table_name"), F.inline(checks))
+
+
+def blocking_findings(report: Sequence[Row]) -> list[str]:
+    """The findings of a report that must stop the load, as text."""
+    return [f"{r.table_name} has {r.violations} {r.check_name}" for r in report if r.blocks and r.violations]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import is_valid_json, parse_date_text, parse_float_strict, parse_int_strict
 from tallyhouse.operators.quality import daily_volume_anomalies, freshness, missing_days
+from tallyhouse.operators.reconcile import record_differences
+from tallyhouse.plans.accounts import TRACKED, current_accounts
 from tallyhouse.plans.chain_transfers import CHANGE_COLUMNS, clean_chain_tx, window_predicate
 from tallyhouse.plans.ledger import ts_lit, utc
 from tallyhouse.plans.loading import DEFAULT_NOW, DEFAULT_SDT, cdc_window_extract, run_series
@@ -17,6 +19,8 @@ from tallyhouse.operators.partitions import register_partitioned_table, replace_
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.tables import read_table
 
+ACCOUNT_VALUES = ("display_label", *TRACKED, "source_system")
+
 
 def dq_suite_report(batch: DataFrame) -> DataFrame:
     """Nine pre-load checks of an extracted chain_tx batch, one aggregate pass, one row each."""
@@ -80,6 +84,17 @@ def dq_reconcile(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
             .where((F.col("source_keys") > 0) | (F.col("target_keys") > 0)))
 
 
+def dq_record_differences(spark: SparkSession, data_dir: str,
+                          stored_before: datetime = datetime(2025, 10, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Accounts whose stored record differs from the source, with each differing column and both values.
+
+    The stored table holds what was delivered before ``stored_before``."""
+    feed = read_table(spark, data_dir, "account_updates")
+    path = new_work_dir(spark, "accounts") + "/accounts"
+    current_accounts(feed.where(F.col("ingested_at") < ts_lit(stored_before))).write.parquet(path)
+    return record_differences(current_accounts(feed), spark.read.parquet(path), "address", ACCOUNT_VALUES)
+
+
 def dq_row_count(spark: SparkSession, data_dir: str, first_day: str = "2025-01-01",
                  last_day: str = "2025-12-31") -> DataFrame:
     """Daily row volume against the trailing seven-day mean and deviation."""
