@@ -1,9 +1,9 @@
 """Documents linked by the Jaccard similarity of their word shingles, with several global token orders.
 
 Two sets that are similar enough share some of their first tokens under *every* order of all
-tokens. Under the first order this is used to find candidates: each set deals out its first
-tokens, and only sets that share enough of them with other sets go on. Under further orders it is
-used to strike out pairs, and what is left after all orders is compared in full.
+tokens. Under the first order, by hash, and then under a second, rare tokens first, each set deals
+out its first tokens, and only sets that share enough of them with other sets go on. Under further
+orders pairs are struck out, and what is left after all orders is compared in full.
 
 Pairs never become rows. Sets with a common token are gathered under their smallest document;
 such a group is cut into blocks, and each task compares two blocks and returns one link for each
@@ -36,6 +36,7 @@ _SLICE_BYTES = 4 << 20
 # so that they share as many more.
 _SPARE = 10
 _SPOTS = 1 << 22
+_SLOT_SHIFT = 44
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +74,41 @@ def _set_batches(size: int, percent: int):
             names = np.concatenate([[0], np.cumsum(mixed(hashes.view(np.uint64) + np.uint64(_ORDER_SEEDS[0])), dtype=np.uint64)])
             ends = np.cumsum(sizes)
             names = (names[ends] - names[ends - sizes]).view(np.int64)
-            taken = np.where(sizes > 0, sizes - least_shared(sizes, percent) + np.maximum(1, sizes // _SPARE), 0)
-            place = np.arange(len(hashes)) - np.repeat(ends - sizes, sizes)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(names), _lists(
-                hashes[place < np.repeat(taken, sizes)], taken)], ["id", "n", "name", "tokens"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(names), _first_tokens(hashes, sizes, percent)],
+                                             ["id", "n", "name", "tokens"])
 
     return run
 
 
+def _first_tokens(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> pa.ListArray:
+    """The beginning of each set that shares tokens with that of every similar set."""
+    taken = np.where(sizes > 0, sizes - least_shared(sizes, percent) + np.maximum(1, sizes // _SPARE), 0)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return _lists(tokens[place < np.repeat(taken, sizes)], taken)
+
+
+def _rare_first(percent: int, held: np.ndarray):
+    """The first tokens of whole sets when rare tokens come first."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                tokens, sizes = part.column("tokens").flatten().to_numpy(), part.column("n").to_numpy()
+                order = np.lexsort((tokens, held[tokens.view(np.uint64) >> np.uint64(_SLOT_SHIFT)], np.repeat(np.arange(len(sizes)), sizes)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("n"), _first_tokens(tokens[order], sizes, percent)], ["id", "n", "tokens"])
+
+    return run
+
+
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many tokens of all sets fall into each of a fixed number of slots; it tells common tokens from rare ones."""
+    counts = np.zeros(1 << 64 - _SLOT_SHIFT, np.uint32)
+    slots = sets.select(F.explode("tokens").alias("token")).groupBy(F.shiftrightunsigned("token", _SLOT_SHIFT).alias("slot"))
+    found = slots.count().toArrow()
+    counts[found.column("slot").to_numpy()] = np.minimum(found.column("count").to_numpy(), 2**32 - 1)
+    return counts
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
@@ -206,10 +234,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     sets = stored(texts.withColumn("spot", _spot("id")).mapInArrow(
         _marked_sets(shingle_words, _marks(candidates)), "id long, n long, tokens array<long>"), "sets")
-    taken = F.expr(f"n - ceil(n * {min_percent} / 100) + greatest(1, floor(n / {_SPARE}))").cast("int")
-    firsts = sets.select("id", "n", F.slice("tokens", F.lit(1), taken).alias("tokens")).join(candidates.select("id"), "id", "left_semi")
+    firsts = sets.mapInArrow(_rare_first(min_percent, _slot_counts(sets)), "id long, n long, tokens array<long>") \
+        .join(candidates.select("id"), "id", "left_semi")
     firsts = stored(firsts, "first-tokens")
-    # Without the copies of equal sets, fewer have enough in common with others.
+    # Without the copies of equal sets, and with rare tokens first, fewer have enough in common with others.
     firsts = firsts.join(stored(_sharing(firsts, min_percent), "candidates").select("id"), "id", "left_semi")
 
     links = _blocks(firsts, min_percent).join(sets, "id").groupBy("hub", "low", "high").applyInArrow(_block_links(min_percent), "a long, b long")
