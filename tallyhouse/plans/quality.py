@@ -49,14 +49,23 @@ def dq_suite_report(batch: DataFrame) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pre-load checks of the default window's batch; the load is allowed only when
-    every row passed."""
-    return dq_suite_report(cdc_window_extract(spark, data_dir))
+    """All pre-load checks of the default window's batch, which is loaded only if every one passed."""
+    batch = cdc_window_extract(spark, data_dir)
+    return load_if_allowed(batch, dq_suite_report(batch), new_work_dir(spark, "checked-load"))
 
 
-def load_allowed(report: DataFrame) -> bool:
-    """Gate: True when every check of a suite report passed."""
-    return report.agg(F.bool_and("passed")).first()[0] is not False
+def load_if_allowed(batch: DataFrame, report: DataFrame, folder: str) -> DataFrame:
+    """Store a batch's check report, and load the batch only if all of its checks passed.
+
+    The report goes to ``folder``/checks and is returned; the batch is appended to
+    ``folder``/loaded. After a failed check, what was loaded before stays as it is.
+    """
+    rows = report.collect()  # one row per check
+    stored = report.sparkSession.createDataFrame(rows, report.schema).coalesce(1)
+    stored.write.mode("append").parquet(f"{folder}/checks")
+    if all(row["passed"] for row in rows):
+        batch.write.mode("append").parquet(f"{folder}/loaded")
+    return stored
 
 
 def dq_reconcile(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:

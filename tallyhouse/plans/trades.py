@@ -28,6 +28,7 @@ from tallyhouse.operators.merge import (
 )
 from tallyhouse.plans.ledger import ts_lit
 from tallyhouse.session import new_work_dir
+from tallyhouse.sources.catalog import switch_view
 from tallyhouse.sources.tables import SHARE_TRADES_SCHEMA, read_table
 
 TRADE_COLUMNS = tuple(f.name for f in SHARE_TRADES_SCHEMA.fields)
@@ -111,17 +112,19 @@ def _target_and_batch(spark: SparkSession, data_dir: str):
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades up to July upserted with the July batch by trade_id; each version written
-    to its own folder and the newest read back."""
+    """Trades up to July upserted with the July batch by trade_id; the merged version is written
+    to a folder of its own and replaces the target in one step."""
     target, batch = _target_and_batch(spark, data_dir)
     work = new_work_dir(spark, "merge_upsert")
     target.write.parquet(f"{work}/v1")
+    switch_view(spark, "merged_trades", f"{work}/v1")
     staged_path = f"{work}/staging"
     batch.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     require_valid_keys(staged, ["trade_id"])
-    upsert(spark.read.parquet(f"{work}/v1"), staged, ["trade_id"]).write.parquet(f"{work}/v2")
-    return spark.read.parquet(f"{work}/v2")
+    upsert(spark.table("merged_trades"), staged, ["trade_id"]).write.parquet(f"{work}/v2")
+    switch_view(spark, "merged_trades", f"{work}/v2")
+    return spark.table("merged_trades")
 
 
 TRADES_TARGET = TargetTable(

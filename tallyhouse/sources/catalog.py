@@ -27,6 +27,16 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
     return True
 
 
+def switch_view(spark: SparkSession, name: str, location: str) -> None:
+    """Let the view ``name`` show the complete Parquet table at ``location``.
+
+    An existing view is re-pointed by one change in the catalog: readers see the old table or the
+    new one, never none and never a part. Views of another kind of table are not replaced.
+    """
+    query = f"AS SELECT * FROM parquet.`{location}`"
+    spark.sql(f"ALTER VIEW {name} {query}" if spark.catalog.tableExists(name) else f"CREATE VIEW {name} {query}")
+
+
 def set_comments(spark: SparkSession, name: str, table_comment: str | None,
                  column_comments: Mapping[str, str]) -> None:
     """Document a table and some of its columns in the catalog."""
