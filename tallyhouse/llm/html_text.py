@@ -28,7 +28,14 @@ from tallyhouse.llm.words import text_slices
 
 #: A template token stands on this share of a host's pages with distinct articles, of which there must be so many.
 MIN_SHARE, MIN_PAGES = 0.9, 10
-_ROOT = "root"
+
+
+def _token(path: int, text: str) -> int:
+    """A token of a page: an element or a text, with the path of elements around it."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
+
+
+_ROOT = _token(0, "root")
 
 # Elements that hold no text of the page's own.
 _SILENT = {"script", "style", "noscript", "template", "iframe", "svg", "title", "textarea", "select", "object", "canvas"}
@@ -42,18 +49,63 @@ _ASIDE_NAMES = re.compile(
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
            "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<silent>{'|'.join(sorted(_SILENT))})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+_START = re.compile(r"<(?:(?P<comment>!--)|[!?/](?![a-z])|(?P<close>/?)(?P<name>[a-z][^\s/>]*))", re.I)
+_STOP = re.compile("[>\"']")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
-Block = tuple[str, str, bool, bool]
+# Path of elements (as a hash, so that deep nesting stays cheap), text, inside an article, outside of other parts.
+Block = tuple[int, str, bool, bool]
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; comments and such have no name.
+
+    An element that holds no text of the page's own is one tag from start to end. Each character is
+    looked at a bounded number of times, also where tags, quotes or elements are never closed.
+    """
+    last, at = page.rfind(">"), 0
+    paired = {"\"", "'"}  # quotes that may still have a partner further on
+
+    def end_of_tag(place: int) -> int:
+        while (stop := _STOP.search(page, place)) and stop[0] != ">":
+            place = stop.end()
+            if stop[0] in paired:
+                partner = page.find(stop[0], place)
+                if partner < 0:
+                    paired.remove(stop[0])
+                else:
+                    place = partner + 1
+        if stop:
+            return stop.end()
+        paired.clear()  # the quotes of this page don't match; from here on they count as text
+        return page.find(">", start) + 1
+
+    while tag := _START.search(page, at):
+        start = tag.start()
+        name = (tag["name"] or "").lower()
+        if tag["comment"]:
+            end = page.find("-->", tag.end())
+            at = end + 3 if end >= 0 else len(page)
+        elif start > last:  # no tag ends here any more; only a comment may follow
+            comment = page.find("<!--", tag.end())
+            if comment < 0:
+                return
+            at = comment
+            continue
+        else:
+            inside = tag.end()
+            at = end_of_tag(inside)
+            if name in _SILENT and not tag["close"]:
+                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+                name = ""
+            yield start, at, name, bool(tag["close"]), page[inside:at - 1] if name else ""
+            continue
+        yield start, at, "", False, ""
 
 
 def page_blocks(page: str) -> tuple[list[Block], Counter]:
-    """The blocks of text of a page, and how often each element path occurs.
+    """The blocks of text of a page, and how often each element path occurs, with the path around it.
 
     A block has the path of elements it stands in, its text, and whether it is inside an article
     and outside of all parts that aren't.
@@ -61,6 +113,7 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
     blocks: list[Block] = []
     elements: Counter = Counter()
     open_now = [("", _ROOT, False, False)]  # name, path, in an article, in another part
+    names_open: Counter = Counter()
     parts: list[str] = []
 
     def end_block() -> None:
@@ -70,30 +123,32 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
             blocks.append((open_now[-1][1], text, open_now[-1][2], not open_now[-1][3]))
 
     at = 0
-    for tag in _MARKUP.finditer(page):
-        parts.append(page[at:tag.start()])
-        at = tag.end()
-        if not tag["name"]:
+    for start, end, name, closes, attributes in _tags(page):
+        parts.append(page[at:start])
+        at = end
+        if not name:
             continue
-        name = tag["name"].lower()
         if name in _INLINE:
             if name == "br":
                 parts.append("\n")
             continue
         end_block()
-        if tag["close"]:
-            for depth in range(len(open_now) - 1, 0, -1):
-                if open_now[depth][0] == name:
-                    del open_now[depth:]
+        if closes:
+            while names_open[name]:
+                closed = open_now.pop()[0]
+                names_open[closed] -= 1
+                if closed == name:
                     break
             continue
         if name == "p" and open_now[-1][0] == "p":
             open_now.pop()
-        _, path, article, aside = open_now[-1]
-        names = " ".join(x.strip("\"'").lower() for x in _NAMED.findall(tag["rest"]))
-        path = f"{path}/{name}" + (f".{names}" if names else "")
-        elements[path] += 1
+            names_open["p"] -= 1
+        _, around, article, aside = open_now[-1]
+        names = " ".join(x.strip("\"'").lower() for x in _NAMED.findall(attributes))
+        path = _token(around, f"{name}.{names}")
+        elements[path, around] += 1
         if name not in _VOID:
+            names_open[name] += 1
             open_now.append((name, path, article or name in ("article", "main"),
                              aside or name in _ASIDE or name not in ("body", "html", "article", "main") and bool(_ASIDE_NAMES.search(names))))
     parts.append(page[at:])
@@ -101,8 +156,6 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
     return blocks, elements
 
 
-def _token(path: str, text: str = "") -> int:
-    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
 def _article(blocks: list[Block]) -> list[Block]:
@@ -117,10 +170,10 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, int, int], list[int]] = {}
         for host, text in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
             blocks, counts = page_blocks(text or "")
-            article = _token("", "\n".join(block[1] for block in _article(blocks)))
-            tokens = Counter({(_token(path), _token(path.rpartition("/")[0])): n for path, n in counts.items()})
-            tokens.update((_token(path, text), _token(path)) for path, text, *_ in blocks)
-            tokens[_token(_ROOT), _token(_ROOT)] = 1
+            article = _token(0, "\n".join(block[1] for block in _article(blocks)))
+            tokens = Counter(counts)
+            tokens.update((_token(path, f"text {text}"), path) for path, text, *_ in blocks)
+            tokens[_ROOT, _ROOT] = 1
             for (token, above), n in tokens.items():
                 row = found.setdefault((host, token, article), [above, 0])
                 row[1] = max(row[1], n)
@@ -141,7 +194,7 @@ def templates(pages: DataFrame) -> DataFrame:
                                       F.count("*").alias("pages"))
     common = stored(tokens.where(F.col("pages") >= MIN_SHARE * MIN_PAGES), "common-tokens")
     # The root is on every page.
-    totals = common.where((F.col("token") == _token(_ROOT)) & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("total"))
+    totals = common.where((F.col("token") == _ROOT) & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("total"))
     frequent = stored(common.join(totals, "host").where(F.col("pages") >= MIN_SHARE * F.col("total")), "frequent-tokens")
     classes = frequent.groupBy("host", "vector").agg(F.collect_set("token").alias("members"), F.collect_set("above").alias("around"))
     known = frequent.groupBy("host").agg(F.collect_set("token").alias("all"))
@@ -155,7 +208,8 @@ def _main_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page, template in zip(part.column("html").to_pylist(), part.column("tokens").to_pylist()):
             fixed = set(template or ())
             article = _article(page_blocks(page or "")[0])
-            slots = [block for block in article if _token(block[0], block[1]) not in fixed]
+            # What recurs inside an article element, such as a heading, is still the article's.
+            slots = [block for block in article if block[2] or _token(block[0], f"text {block[1]}") not in fixed]
             texts.append("\n".join(text for _, text, *_ in slots or article))
         yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
@@ -166,9 +220,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     Character references are decoded, white space inside a block becomes one space, and blocks
     are joined by line breaks in page order. Returns one row per page: its id, the URL and
     ``text``, which is empty if there is none, as for NULL and empty pages. A page without an
-    article element has the text of its body. Pages without a host are one host; of hosts with
-    few distinct articles no template is deduced. If an article is nothing but template text, it stays
-    whole. An empty table gives no rows.
+    article element has the text of its body without what the host's template wrote; of hosts
+    with few distinct articles no template is deduced. Pages without a host are one host. If a page is
+    nothing but template text, it stays whole. An empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_column, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     kind = pages.schema[id_column].dataType.simpleString()

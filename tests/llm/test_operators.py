@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -249,8 +250,8 @@ def test_page_text(spark):
     pages = [(i, "http://h.example/x", page.replace("{n}", str(i)).replace("four", f"four{i}")) for i in range(12)]
     pages += [(20, None, None), (21, "http://other.example", ""), (22, "http://other.example", "plain &copy; text"), (23, "x", "<p>a<br>b<!-- c")]
     got = by_id(html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
-    # What stands on every page of the host is its template's, also inside the article.
-    assert got[3].text == "four3 < 5"
+    # What recurs inside the article element is the article's.
+    assert got[3].text == "A & b\none two three\nfour3 < 5\nRead more"
     assert [got[i].text for i in (20, 21, 22, 23)] == ["", "", "plain © text", "a b"]
 
 
@@ -260,7 +261,21 @@ def test_page_text_of_copied_pages(spark):
     pages += [(i, "http://h.example/", page.format(f"text {i}")) for i in range(30, 50)] + [(50, "http://h.example/", page.format(""))]
     got = by_id(html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
     assert {got[i].text for i in range(20)} == {"one\nRead more"}
-    assert got[30].text == "text 30" and got[50].text == "Read more"
+    assert got[30].text == "text 30\nRead more" and got[50].text == "Read more"
+
+
+def test_page_text_where_tags_say_nothing(spark):
+    page = "<div><div>Start | Contact</div><div><div>title {0}</div><div>made up {0}</div></div><div>All rights reserved</div></div>"
+    pages = [(i, "http://plain.example/", page.format(i)) for i in range(12)]
+    got = by_id(html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    assert [got[i].text for i in range(12)] == [f"title {i}\nmade up {i}" for i in range(12)]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \"", "<p title=it's>x ", "<p \"> \" ", "<div>", "</x>", "<!", "<!--", "<script>", "<a", "</"])
+def test_broken_pages_take_linear_time(part):
+    before = time.process_time()
+    html_text.page_blocks(part * (1_000_000 // len(part)) + ">")
+    assert time.process_time() - before < 10  # minutes to hours if each tag looked for its end again
 
 
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
