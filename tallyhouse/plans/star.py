@@ -40,6 +40,16 @@ FACT_SCHEMA = "sender string, version_no int, account_key long, tx long, amount
 FACT_COLUMNS = ("activity_date", "sender", "version_no", "account_key", "tx", "amount")
 
 
+def prepared_transactions(transactions: DataFrame) -> DataFrame:
+    """Cleaned transactions as deliveries take them, with the first check that each row fails, if any.
+
+    Prepare a whole feed once and filter its deliveries from the result: the filter still reaches the scan.
+    """
+    return clean_chain_tx(transactions, ROW_CHECKS).select(
+        "id", "tax_hash", normalize_key("sender_address").alias("sender"), "confirmed_at", F.col("ethereum_amount").alias("amount"),
+        "source_updated_at", "source_created_at", "failed_step", "failed_column", "failed_value")
+
+
 class StarSchema:
     """The stored tables of the flow below ``folder``, which must be shared and durable."""
 
@@ -90,12 +100,12 @@ class StarSchema:
         return self._read("account_log", ", ".join(f"{c} {kinds.get(c, 'string')}" for c in FEED_COLUMNS) + ", delivery date")
 
     def deliver(self, delivery: date, accounts: DataFrame, transactions: DataFrame) -> None:
-        """Take one delivery through all steps. Raises, and changes neither dimension nor fact, if keys are missing."""
-        flagged = clean_chain_tx(transactions, ROW_CHECKS)
+        """Take one delivery through all steps. Raises, and changes neither dimension nor fact, if keys are missing.
+
+        ``transactions`` are rows of ``prepared_transactions``.
+        """
         self._replace(accounts.select(*FEED_COLUMNS), "staging_accounts")
-        self._replace(flagged.select("id", "tax_hash", normalize_key("sender_address").alias("sender"), "confirmed_at",
-                                     F.col("ethereum_amount").alias("amount"), "source_updated_at", "source_created_at",
-                                     "failed_step", "failed_column", "failed_value"), "staging_transactions")
+        self._replace(transactions, "staging_transactions")
         accounts = self.spark.read.parquet(f"{self.folder}/staging_accounts")
         staged = self.spark.read.parquet(f"{self.folder}/staging_transactions")
         passed = staged.where("failed_step IS NULL")
@@ -174,7 +184,7 @@ class StarSchema:
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account dimension and activity fact loaded month by month from both feeds; returns the final fact."""
     accounts = read_table(spark, data_dir, "account_updates")
-    transactions = read_table(spark, data_dir, "chain_tx")
+    transactions = prepared_transactions(read_table(spark, data_dir, "chain_tx"))
     month = lambda column: F.trunc(column, "month").cast("date")
     months = accounts.select(month("ingested_at").alias("m")).unionByName(transactions.select(month("source_created_at").alias("m")))
     star = StarSchema(spark, new_work_dir(spark, "star-schema"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataValidationError
 from tallyhouse.plans.oracles import ORACLE_SQL
-from tallyhouse.plans.star import StarSchema
+from tallyhouse.plans.star import StarSchema, prepared_transactions
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.tables import read_table
 from tests.compare import duckdb_rows, normalized, spark_rows
@@ -36,6 +36,7 @@ def rows_of(fact):
 
 def test_deliveries_in_parts_and_at_once_agree_with_sql(spark, small_dir):
     accounts, transactions = feeds(spark, small_dir)
+    transactions = prepared_transactions(transactions)
     want = normalized(duckdb_rows(FACT_SQL, small_dir)[1])
     once = StarSchema(spark, new_work_dir(spark, "star"))
     once.deliver(date(2025, 1, 1), accounts, transactions)
@@ -67,11 +68,11 @@ def test_late_update_gives_stored_facts_new_keys(spark, small_dir):
     update = lambda tier, day, sent: ("0xAB ", "label", "defi", tier, "DE", "verified", "crm", at(day), at(sent))
     made_up = {"id": "1", "tx_hash": "0x1", "sender_address": " 0xab", "eth_amt_001": Decimal(2),
                "source_created_at": at(20), "source_updated_at": at(20), "confirmed_at": at(20)}
-    row = spark.createDataFrame([tuple(made_up.get(c) for c in transactions.columns)], transactions.schema)
+    row = prepared_transactions(spark.createDataFrame([tuple(made_up.get(c) for c in transactions.columns)], transactions.schema))
     star = StarSchema(spark, new_work_dir(spark, "star"))
     star.deliver(date(2025, 3, 1), spark.createDataFrame([update(1, 1, 1)], accounts.schema), row)
     first = star.fact().first()
-    star.deliver(date(2025, 4, 1), spark.createDataFrame([update(2, 10, 28)], accounts.schema), transactions.limit(0))
+    star.deliver(date(2025, 4, 1), spark.createDataFrame([update(2, 10, 28)], accounts.schema), row.limit(0))
     second = star.fact().collect()
     assert (first.sender, first.version_no, first.tx) == ("0xab", 1, 1)
     assert len(second) == 1 and second[0].version_no == 2 and second[0].account_key != first.account_key
@@ -79,6 +80,6 @@ def test_late_update_gives_stored_facts_new_keys(spark, small_dir):
     # A delivery with missing keys is reported and changes nothing.
     broken = accounts.limit(0).unionByName(spark.createDataFrame([(None, at(11))], "address string, updated_at timestamp"), allowMissingColumns=True)
     with pytest.raises(DataValidationError, match="accounts has 1 null_keys"):
-        star.deliver(date(2025, 5, 1), broken, row.withColumn("tx_hash", F.lit("0x2")))
+        star.deliver(date(2025, 5, 1), broken, row.withColumn("tax_hash", F.lit("0x2")))
     assert star.fact().collect() == second
     assert star.checks().where("blocks AND violations > 0").count() == 1
