@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigError, DataValidationError
+from tallyhouse.operators.checks import surplus_rows
 from tallyhouse.operators.merge import TargetTable, merge_with_audit
 from tallyhouse.operators.transform import ROW_CHECKS, TransformSpec, clean_with_flags, first_failure
 from tallyhouse.plans.chain_transfers import window_predicate
 from tallyhouse.plans.ledger import Ledger, from_micros, utc
-from tallyhouse.sources.versioned import NULL_PARTITION, VersionedTable
-from tallyhouse.operators.checks import surplus_rows
+from tallyhouse.sources.target_versions import partition_value, read_version, write_version
 
 
 @dataclass
@@ -73,9 +73,9 @@ def batch_measure(batch: DataFrame, change_columns: tuple[str, ...], sdt: dateti
 class TargetVersions:
     """Committed versions of a target as recorded in the ledger.
 
-    Partitioned targets (``partition_by`` set) are stored as manifests over shared
-    partition folders and a merge rewrites only the partitions it touches; other targets
-    are written whole, one folder per version.
+    A version of a partitioned target (``partition_by`` set) is a catalog table, and a merge
+    rewrites only the partitions it touches; other targets are written whole, one folder per
+    version.
     """
 
     def __init__(self, spark: SparkSession, table: TargetTable, ledger: Ledger, root: str):
@@ -83,15 +83,14 @@ class TargetVersions:
         self.table = table
         self.ledger = ledger
         self.root = root.rstrip("/")
-        self.store = VersionedTable(spark, table, self.root) if table.partition_by else None
 
     def committed(self) -> tuple[DataFrame, int, str | None]:
         """(rows of the committed version, its largest surrogate key, its location)."""
         location, top_key = self.ledger.committed(self.table.name)
         if location is None:
             return self.table.empty(self.spark), 0, None
-        if self.store is not None:
-            return self.store.read(location), top_key, location
+        if self.table.partition_by:
+            return read_version(self.spark, self.table, location), top_key, location
         return self.spark.read.schema(self.table.schema).parquet(location), top_key, location
 
     def merge(self, batch: DataFrame, run_key: int, now: datetime) -> tuple[str, int | None]:
@@ -100,23 +99,24 @@ class TargetVersions:
         current, top_key, location = self.committed()
         stats: dict = {}
         keys = list(self.table.business_key)
-        if self.store is None:
+        if not self.table.partition_by:
             merged = merge_with_audit(current, batch, self.table, run_key, now,
                                       base_key=top_key, stats=stats)
             out = f"{self.root}/v{run_key}-{uuid.uuid4().hex[:8]}"
             merged.write.mode("errorifexists").parquet(out)
             return out, stats.get("max_key")
-        part = self.store.partition_value()
+        part = partition_value(self.table)
         # Touched partitions: those of the batch rows and those holding existing versions
         # of the batch keys (found from the key and partition columns only).
         existing = current.select(*keys, part.alias("__p")).join(batch.select(*keys), keys, "left_semi")
         touched_df = batch.select(part.alias("__p")).union(existing.select("__p")).distinct()
         # One row per partition value: bounded by the calendar.
-        touched = {NULL_PARTITION if r[0] is None else r[0] for r in touched_df.collect()}
-        scope = self.store.read(location, only=touched)
+        touched = {r[0] for r in touched_df.collect()}
+        scope = current if location is None else read_version(self.spark, self.table, location, only=touched)
         merged = merge_with_audit(scope, batch, self.table, run_key, now,
                                   base_key=top_key, stats=stats)
-        return self.store.write(location, merged, touched, run_key), stats.get("max_key")
+        version = write_version(self.spark, self.table, self.root, location, merged, touched, run_key)
+        return version, stats.get("max_key")
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,7 +12,8 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> bool:
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
+                 partition_by: Sequence[str] = ()) -> bool:
     """Create the schema and a Parquet table at ``location`` if they are missing.
 
     Returns True when the table was created. An existing table is left as it is.
@@ -23,7 +24,8 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
     if spark.catalog.tableExists(name):
         return False
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quote(location)}")
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions}LOCATION {_quote(location)}")
     return True
 
 

@@ -15,6 +15,7 @@ from tallyhouse.plans.ledger import Ledger, high_water_mark, incremental_windows
 from tallyhouse.plans.load import LoadRunner, LoadTarget
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.tables import CHAIN_TX_SCHEMA, LEDGER_SCHEMA
+from tallyhouse.sources.target_versions import NO_VALUE, read_version, write_version
 
 UTC = timezone.utc
 
@@ -166,23 +167,29 @@ def test_scd2_output_has_no_overlaps(spark, data_root):
     assert dim.groupBy("address").agg(F.count_if("is_current").alias("c")).where("c != 1").count() == 0
 
 
-def test_versions_share_untouched_partitions(spark):
-    from tallyhouse.sources.versioned import VersionedTable
-
+def test_a_version_takes_untouched_partitions_from_the_one_before(spark):
     schema = "k string, v int, sk long, created_at timestamp, modified_at timestamp, etl_runs_key long, month string"
-    table = TargetTable("t", spark.createDataFrame([], schema).schema, ("k",), "sk", partition_by=("p", "month"))
-    store = VersionedTable(spark, table, new_work_dir(spark, "versions"))
+    table = TargetTable("stored.months", spark.createDataFrame([], schema).schema, ("k",), "sk", partition_by=("p", "month"))
+    root = new_work_dir(spark, "versions")
     rows = [("a", 1, 1, ts(1, 1), ts(1, 1), 1, "2024-01"), ("b", 2, 2, ts(1, 1), ts(1, 1), 1, "2024-02"),
-            ("c", 3, 3, ts(1, 1), ts(1, 1), 1, "2024-03")]
-    v1 = store.write(None, spark.createDataFrame(rows, schema), {"2024-01", "2024-02", "2024-03"}, 1)
-    first = store.manifest(v1)
-    # Run 2 rewrites 2024-02 (b changes) and empties 2024-03 (c moved to 2024-02).
-    rewritten = spark.createDataFrame([("b", 20, 2, ts(1, 1), ts(2, 1), 2, "2024-02"),
-                                       ("c", 30, 3, ts(1, 1), ts(2, 1), 2, "2024-02")], schema)
-    v2 = store.write(v1, rewritten, {"2024-02", "2024-03"}, 2)
-    second = store.manifest(v2)
-    assert second["2024-01"] == first["2024-01"]
-    assert second["2024-02"] != first["2024-02"] and "2024-03" not in second
-    got = sorted((r["k"], r["v"]) for r in store.read(v2).collect())
-    assert got == [("a", 1), ("b", 20), ("c", 30)]
-    assert sorted((r["k"], r["v"]) for r in store.read(v1).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+            ("c", 3, 3, ts(1, 1), ts(1, 1), 1, "a/b=c"), ("d", 4, 4, ts(1, 1), ts(1, 1), 1, None)]
+    v1 = write_version(spark, table, root, None, spark.createDataFrame(rows, schema), {"2024-01", "2024-02", "a/b=c", NO_VALUE}, 1)
+    # Run 2 rewrites 2024-02 (b changes) and empties 2024-01 (a moved to 2024-02).
+    rebuilt = spark.createDataFrame([("b", 20, 2, ts(1, 1), ts(2, 1), 2, "2024-02"),
+                                     ("a", 10, 1, ts(1, 1), ts(2, 1), 2, "2024-02")], schema)
+    v2 = write_version(spark, table, root, v1, rebuilt, {"2024-01", "2024-02"}, 2)
+
+    def values(version, only=None):
+        return sorted((r["k"], r["v"]) for r in read_version(spark, table, version, only).collect())
+
+    assert values(v2) == [("a", 10), ("b", 20), ("c", 3), ("d", 4)]
+    assert values(v2, {"2024-01", NO_VALUE}) == [("d", 4)]
+    assert values(v1) == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    files = read_version(spark, table, v2, {"2024-02"}).inputFiles()
+    assert files and all("2024-02" in f for f in files)
+    # A write that breaks off leaves no trace in any version, also when the run is tried again.
+    broken = rebuilt.withColumn("v", F.when(F.col("k") == "a", F.raise_error(F.lit("broken"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="broken"):
+        write_version(spark, table, root, v2, broken, {"2024-02"}, 3)
+    v3 = write_version(spark, table, root, v2, rebuilt, {"2024-02"}, 3)
+    assert values(v3) == values(v2) == [("a", 10), ("b", 20), ("c", 3), ("d", 4)]

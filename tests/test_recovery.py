@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConfigError
 from tallyhouse.functions.dates import parse_date_text
 from tallyhouse.functions.json_text import is_valid_json
-from tallyhouse.operators.merge import TargetTable
 from tallyhouse.plans import accounts
 from tallyhouse.plans.trades import move_table
 from tallyhouse.session import new_work_dir
 from tallyhouse.sources.files import read_csv
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.versioned import NULL_PARTITION, VersionedTable
 from tallyhouse.streaming.jobs import StreamingLoad
 
 
@@ -32,16 +30,6 @@ def test_a_replayed_micro_batch_changes_nothing(spark, small_dir):
     assert before and after == before
 
 
-def test_rows_without_a_partition_value_stay(spark):
-    schema = "k string, v int, sk long, created_at timestamp, modified_at timestamp, etl_runs_key long, month string"
-    table = TargetTable("t", spark.createDataFrame([], schema).schema, ("k",), "sk", partition_by=("p", "month"))
-    store = VersionedTable(spark, table, new_work_dir(spark, "null-partition"))
-    first = store.write(None, spark.createDataFrame([("a", 1, 1, None, None, 1, None)], schema), {NULL_PARTITION}, 1)
-    both = store.read(first, only={NULL_PARTITION}).unionByName(spark.createDataFrame([("b", 2, 2, None, None, 2, None)], schema))
-    second = store.write(first, both, {NULL_PARTITION}, 2)
-    assert sorted(r["k"] for r in store.read(second).collect()) == ["a", "b"]
-
-
 def test_account_dimension_restarts_after_a_crash(spark, small_dir, monkeypatch):
     feed = read_table(spark, small_dir, "account_updates").withColumn("__batch", F.to_date("ingested_at"))
     work = new_work_dir(spark, "accounts")
