@@ -4,7 +4,8 @@ Texts are tokenized once; from then on only piece lengths move. A document longe
 is cut so that all its pieces but the first fill sequences of their own. The other pieces are
 dealt into blocks of bounded size. For each block several islands evolve packings: a crossover
 injects whole well-filled sequences of one parent into another, sequences that hold one of their
-documents a second time are dissolved, and the documents set free are put where they fit best.
+documents a second time are dissolved, and the documents set free take the places of smaller ones
+until the rest is small enough to be put where it fits best.
 After an epoch the best packing of each island moves on to the next island of its block.
 """
 
@@ -79,6 +80,39 @@ def best_fit(sizes: list[int], items: Iterable[int], bins: Bins, capacity: int)
     return bins
 
 
+def refill(sizes: list[int], free: Iterable[int], bins: Bins, capacity: int) -> Bins:
+    """Put the ``free`` items into the bins, or into new ones.
+
+    First they change places with smaller items wherever that fills a bin better. What is left
+    over are small items, which best-fit puts into the remaining gaps.
+    """
+    waiting: dict[int, list[int]] = {}
+    present = 0  # bit s is set if an item of size s waits
+
+    def wait(item: int) -> None:
+        nonlocal present
+        waiting.setdefault(sizes[item], []).append(item)
+        present |= 1 << sizes[item]
+
+    for item in free:
+        wait(item)
+    for members in bins:
+        room = capacity - sum(map(sizes.__getitem__, members))
+        while room:
+            gain, place = max(((present >> sizes[m] + 1 & (1 << room) - 1).bit_length(), i) for i, m in enumerate(members))
+            if not gain:
+                break
+            smaller = members[place]
+            size = sizes[smaller] + gain
+            members[place] = waiting[size].pop()
+            if not waiting[size]:
+                present ^= 1 << size
+            wait(smaller)
+            room -= gain
+    left = sorted((item for items in waiting.values() for item in items), key=lambda item: -sizes[item])
+    return best_fit(sizes, left, bins, capacity)
+
+
 def crossover(sizes: list[int], giver: Bins, taker: Bins, share: float, capacity: int, rng: random.Random) -> Bins:
     """A child of ``taker`` that holds whole well-filled bins of ``giver``."""
     fills = [sum(map(sizes.__getitem__, members)) for members in giver]
@@ -91,8 +125,7 @@ def crossover(sizes: list[int], giver: Bins, taker: Bins, share: float, capacity
             child.append(list(members))
         else:
             free += [item for item in members if item not in taken]
-    free.sort(key=lambda item: -sizes[item])
-    return best_fit(sizes, free, child, capacity)
+    return refill(sizes, free, child, capacity)
 
 
 def fitness(sizes: list[int], bins: Bins) -> tuple[int, int]:
@@ -101,25 +134,25 @@ def fitness(sizes: list[int], bins: Bins) -> tuple[int, int]:
 
 
 def evolve(sizes: list[int], elites: list[Bins], capacity: int, children: int, seed: int) -> Bins:
-    """The best packing that an island finds, starting from ``elites`` and packings of its own.
+    """The best packing that an island finds, starting from ``elites`` and packings in random order.
 
-    It stops early when no packing can have fewer bins.
+    It stops early when no packing can have fewer bins. Half way, a packing of the largest items
+    first joins the others, so the result is never worse than that.
     """
     rng = random.Random(seed)
     least = -(-sum(sizes) // capacity)
     people = [*elites]
     while len(people) < 4:
-        noise = 0.15 * len(people)
-        order = sorted(range(len(sizes)), key=lambda i: -sizes[i] * (1 + noise * rng.random()))
-        people.append(best_fit(sizes, order, [], capacity))
-        if len(people[-1]) == least:
-            return people[-1]
+        people.append(best_fit(sizes, rng.sample(range(len(sizes)), len(sizes)), [], capacity))
     ranked = sorted(((fitness(sizes, bins), i, bins) for i, bins in enumerate(people)), reverse=True)
     for n in range(children):
         if -ranked[0][0][0] == least:
             break
-        giver, taker = rng.sample(ranked, 2)
-        child = crossover(sizes, giver[2], taker[2], rng.uniform(0.2, 0.9), capacity, rng)
+        if n == children // 2:
+            child = best_fit(sizes, sorted(range(len(sizes)), key=lambda i: -sizes[i]), [], capacity)
+        else:
+            giver, taker = rng.sample(ranked, 2)
+            child = crossover(sizes, giver[2], taker[2], rng.uniform(0.2, 0.9), capacity, rng)
         ranked = sorted([*ranked, (fitness(sizes, child), -n - 1, child)], reverse=True)[:len(people)]
     return ranked[0][2]
 
