@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,8 +134,21 @@ class Window_:
     mark: datetime | None
 
 
+class Newest(NamedTuple):
+    """The newest Complete run of a target, and the newest of those that wrote a version."""
+
+    run_key: int | None
+    mark: datetime | None
+    version_key: int | None
+    location: str | None
+    max_key: int
+
+
 class Ledger:
-    """Append-only run ledger stored at ``path`` over an optional read-only ``history``."""
+    """Append-only run ledger stored at ``path`` over an optional read-only ``history``.
+
+    A ledger has one writer at a time, so this object remembers what it read and wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
@@ -143,6 +157,8 @@ class Ledger:
         self._last_seq = 0
         # Rows this writer opened, so closing them needs no ledger read.
         self._opened: dict[int, tuple] = {}
+        self._known: dict[str, Newest] = {}
+        self._top: int | None = None
 
     def _events(self) -> DataFrame:
         parts = []
@@ -177,6 +193,7 @@ class Ledger:
         """Append event rows (ledger columns; location optional) as one committed write."""
         # Event order: wall-clock microseconds, kept strictly increasing for this writer even
         # if the clock steps back (one writer per ledger).
+        self._known, self._top = {}, None
         seq = max(time.time_ns() // 1000, self._last_seq + 1)
         self._last_seq = seq
         cols = []
@@ -189,50 +206,59 @@ class Ledger:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         rows.select(*cols).coalesce(1).write.mode("append").parquet(self.path)
 
+    def _top_key(self) -> int:
+        if self._top is None:
+            self._top = int(self._events().agg(F.max("etl_runs_key")).first()[0] or 0)
+        return self._top
+
     def next_run_key(self) -> int:
-        value = self._events().agg(F.max("etl_runs_key")).first()[0]
-        return int(value or 0) + 1
+        return self._top_key() + 1
 
     def is_complete(self, run_key: int) -> bool:
         """Whether a run with this key has been committed."""
-        return not self.state().where((F.col("etl_runs_key") == run_key) & (F.col("status") == "Complete")).isEmpty()
+        return run_key <= self._top_key() and not self.state().where(
+            (F.col("etl_runs_key") == run_key) & (F.col("status") == "Complete")).isEmpty()
+
+    def _newest(self, target_table: str) -> Newest:
+        """What the target's Complete runs leave, read once and then followed as runs close."""
+        if target_table not in self._known:
+            done = self.state(with_location=True).where((F.col("target_table") == target_table) & (F.col("status") == "Complete"))
+            stored = F.when(F.col("target_location").isNotNull(), F.col("etl_runs_key"))
+            row = done.agg(F.max("etl_runs_key"), F.max_by(F.unix_micros("data_max_date"), "etl_runs_key"),
+                           F.max(stored), F.max_by("target_location", stored), F.max_by("target_max_key", stored)).first()
+            self._known[target_table] = Newest(row[0], from_micros(row[1]), row[2], row[3], int(row[4] or 0))
+        return self._known[target_table]
 
     def mark(self, target_table: str) -> tuple[int | None, datetime | None]:
-        row = (high_water_mark(self.state().where(F.col("target_table") == target_table))
-               .select("etl_runs_key", F.unix_micros("mark").alias("m")).first())
-        if row is None:
-            return None, None
-        return row["etl_runs_key"], from_micros(row["m"])
-
-    def current_location(self, target_table: str) -> str | None:
-        """Location of the target's committed version: newest Complete run that wrote one."""
-        return self.committed(target_table)[0]
+        """(key, data_max_date) of the target's Complete run with the highest key."""
+        newest = self._newest(target_table)
+        return newest.run_key, newest.mark
 
     def committed(self, target_table: str) -> tuple[str | None, int]:
-        """(location, largest surrogate key) of the target's committed version, in one pass."""
-        row = (self.state(with_location=True)
-               .where((F.col("target_table") == target_table) & (F.col("status") == "Complete")
-                      & F.col("target_location").isNotNull())
-               .agg(F.max_by(F.struct("target_location", "target_max_key"), "etl_runs_key").alias("v"))
-               .first())
-        if row is None or row["v"] is None:
-            return None, 0
-        return row["v"]["target_location"], int(row["v"]["target_max_key"] or 0)
+        """(location, largest surrogate key) of the target's committed version."""
+        newest = self._newest(target_table)
+        return newest.location, newest.max_key
 
     def open_run(self, run_key: int, load_type: str, sources: str, target_table: str,
                  sdt: datetime, edt: datetime, now: datetime, script_version: str = "1.0.0",
                  environment: str = "production", target_database: str = "dwh") -> None:
         values = (run_key, load_type, sources, script_version, environment, target_database, target_table,
                   "In Progress", utc(sdt), utc(edt), utc(now), utc(now), None, None, None, None, None, utc(now))
+        known, top = self._known, self._top_key()
         self.append(self.spark.createDataFrame([values], LEDGER_SCHEMA))
         self._opened[run_key] = values
+        self._top = max(top, run_key)
+        # A run that is opened again no longer counts as complete.
+        self._known = {t: n for t, n in known.items() if run_key not in (n.run_key, n.version_key)}
 
     def close_run(self, run_key: int, status: str, now: datetime, num_of_records: int | None = None,
                   prev_max_date: datetime | None = None, data_min_date: datetime | None = None,
                   data_max_date: datetime | None = None, target_location: str | None = None,
                   target_max_key: int | None = None) -> None:
-        if run_key in self._opened:
-            opened = self.spark.createDataFrame([self._opened.pop(run_key)], LEDGER_SCHEMA)
+        known, top = self._known, self._top
+        values = self._opened.pop(run_key, None)
+        if values is not None:
+            opened = self.spark.createDataFrame([values], LEDGER_SCHEMA)
         else:
             opened = self.state().where(F.col("etl_runs_key") == run_key)
         closed = opened.select(
@@ -250,6 +276,18 @@ class Ledger:
             F.lit(target_max_key).cast("long").alias("target_max_key"),
         )
         self.append(closed)
+        if values is None:
+            return
+        self._known, self._top = known, top
+        target = values[LEDGER_SCHEMA.fieldNames().index("target_table")]
+        newest = known.get(target)
+        if newest is None or status != "Complete":
+            return
+        if run_key >= (newest.run_key or 0):
+            newest = newest._replace(run_key=run_key, mark=utc(data_max_date) if data_max_date else None)
+        if target_location is not None and run_key >= (newest.version_key or 0):
+            newest = newest._replace(version_key=run_key, location=target_location, max_key=int(target_max_key or 0))
+        known[target] = newest
 
     def window(self, spec_row: dict, now: datetime, load_type: str | None = None,
                forced_sdt: datetime | None = None, days: int | None = None) -> Window_:

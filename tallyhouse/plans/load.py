@@ -35,6 +35,8 @@ from tallyhouse.plans.chain_transfers import window_predicate
 from tallyhouse.plans.ledger import Ledger, from_micros, utc
 from tallyhouse.sources.target_versions import partition_value, read_version, write_version
 
+WINDOW_COLUMN = "__window"
+
 
 @dataclass
 class RunResult:
@@ -162,9 +164,11 @@ class LoadRunner:
     def run(self, now: datetime, load_type: str, spec_row: dict | None = None, run_key: int | None = None,
             forced_sdt: datetime | None = None, days: int | None = None,
             window: tuple[datetime, datetime] | None = None,
-            prev_mark: datetime | None = None, mark_known: bool = False) -> RunResult:
+            prev_mark: datetime | None = None, mark_known: bool = False,
+            cleaned: DataFrame | None = None) -> RunResult:
         """One run. ``window`` fixes [sdt, edt]; otherwise it comes from the spec and the
-        ledger. ``prev_mark`` with ``mark_known`` passes a mark the caller already read."""
+        ledger. ``prev_mark`` with ``mark_known`` passes a mark the caller already read,
+        ``cleaned`` stored rows that the caller already cleaned."""
         now = utc(now)
         spec_row = dict(spec_row or {"target_table": self.target.table.name, "load_type": load_type})
         if window is not None:
@@ -187,7 +191,7 @@ class LoadRunner:
             raise ConfigError(f"run {run_key} is complete; a new run needs a new key")
         self.ledger.open_run(run_key, effective_type, self.target.sources, self.target.table.name, sdt, edt, now)
         try:
-            return self._load(run_key, now, sdt, edt, prev_mark)
+            return self._load(run_key, now, sdt, edt, prev_mark, cleaned)
         except DataValidationError as exc:
             self.ledger.close_run(run_key, "Error", now, prev_max_date=prev_mark)
             return RunResult(run_key, "Error", sdt, edt, prev_mark=prev_mark, error=str(exc))
@@ -195,9 +199,15 @@ class LoadRunner:
             self.ledger.close_run(run_key, "Error", now, prev_max_date=prev_mark)
             raise
 
-    def stage(self, run_key: int, sdt: datetime, edt: datetime) -> DataFrame:
-        """Extract, clean and transform the window, write it to the run's staging folder, read it back."""
-        flagged = self.cleaned().where(window_predicate(self.target.change_columns, utc(sdt), utc(edt)))
+    def stage(self, run_key: int, sdt: datetime, edt: datetime, cleaned: DataFrame | None = None) -> DataFrame:
+        """Extract, clean and transform the window, write it to the run's staging folder, read it back.
+
+        Stored rows that are ``cleaned`` already and need no transformation are used where they are.
+        """
+        rows = self.cleaned() if cleaned is None else cleaned
+        flagged = rows.where(window_predicate(self.target.change_columns, utc(sdt), utc(edt)))
+        if cleaned is not None and self.target.transform is None:
+            return flagged
         if self.target.transform is not None:
             flagged = self.target.transform(flagged)
         path = f"{self.root}/_staging/run={run_key}-{uuid.uuid4().hex[:8]}"
@@ -205,8 +215,8 @@ class LoadRunner:
         return self.spark.read.parquet(path)
 
     def _load(self, run_key: int, now: datetime, sdt: datetime, edt: datetime,
-              prev_mark: datetime | None) -> RunResult:
-        staged = self.stage(run_key, sdt, edt)
+              prev_mark: datetime | None, cleaned: DataFrame | None = None) -> RunResult:
+        staged = self.stage(run_key, sdt, edt, cleaned)
         spec = self.target.spec
         # One aggregate job: count, clamped range, NULL change values and step failures.
         lo_lit, hi_lit = F.lit(utc(sdt)).cast("timestamp"), F.lit(utc(edt)).cast("timestamp")
@@ -265,19 +275,33 @@ class LoadRunner:
                 break
         return results
 
+    def _stage_windows(self, start: datetime, end: datetime, step: timedelta) -> DataFrame:
+        """Clean all rows changed in [start, end] once and store them by window number.
+
+        A row is stored with each window that holds one of its change values; a value on the
+        border of two windows belongs to both.
+        """
+        first, last, length = (x // timedelta(microseconds=1) for x in (start - from_micros(0), end - from_micros(0), step))
+        numbers = [F.expr(f"(unix_micros(`{c}`) - {first} - {border}) div {length}")
+                   for c in self.target.change_columns for border in (0, 1)]
+        inside = F.filter(F.array_distinct(F.array(*numbers)), lambda n: (n >= 0) & (n * length < last - first))
+        rows = self.cleaned().where(window_predicate(self.target.change_columns, start, end)).withColumn(WINDOW_COLUMN, F.explode(inside))
+        path = f"{self.root}/_staging/backfill-{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", WINDOW_COLUMN).write.partitionBy(WINDOW_COLUMN).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def backfill(self, start: datetime, end: datetime, step_days: int, now: datetime,
                  first_key: int | None = None) -> list[RunResult]:
         """Full loads of [s + i*d, min(e, s + (i+1)*d)] while s + i*d < e; an Error window
-        does not stop later windows."""
-        start, end = utc(start), utc(end)
+        does not stop later windows. The source is read and cleaned once for all of them."""
+        start, end, step = utc(start), utc(end), timedelta(days=step_days)
+        if start >= end:
+            return []
+        staged = self._stage_windows(start, end, step)
         results = []
-        i = 0
-        key = first_key
-        while start + timedelta(days=i * step_days) < end:
-            sdt = start + timedelta(days=i * step_days)
-            edt = min(end, start + timedelta(days=(i + 1) * step_days))
-            results.append(self.run(now, "F", run_key=key, window=(sdt, edt)))
-            if key is not None:
-                key += 1
-            i += 1
+        while start + len(results) * step < end:
+            i = len(results)
+            rows = staged.where(F.col(WINDOW_COLUMN) == i).drop(WINDOW_COLUMN)
+            results.append(self.run(now, "F", run_key=None if first_key is None else first_key + i,
+                                    window=(start + i * step, min(end, start + (i + 1) * step)), cleaned=rows))
         return results

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DataValidationError
 from tallyhouse.operators.merge import TargetTable, assign_dense_keys, merge_upsert, merge_with_audit, require_valid_keys
 from tallyhouse.operators.scd import overlap_report
+from tallyhouse.operators.transform import TransformSpec
 from tallyhouse.plans.chain_transfers import CHAIN_TRANSFERS, CHANGE_COLUMNS, CLEANING_SPEC
 from tallyhouse.plans.ledger import Ledger, high_water_mark, incremental_windows, full_windows
 from tallyhouse.plans.load import LoadRunner, LoadTarget
@@ -193,3 +194,20 @@ def test_a_version_takes_untouched_partitions_from_the_one_before(spark):
         write_version(spark, table, root, v2, broken, {"2024-02"}, 3)
     v3 = write_version(spark, table, root, v2, rebuilt, {"2024-02"}, 3)
     assert values(v3) == values(v2) == [("a", 10), ("b", 20), ("c", 3), ("d", 4)]
+
+
+def test_backfill_stores_border_rows_with_both_windows(spark):
+    # Made-up rows; the second lies on the border of two windows, the third changed in another one later.
+    table = TargetTable("stored.borders", spark.createDataFrame([], "k string, sk long, created_at timestamp, modified_at timestamp, "
+                        "etl_runs_key long, made timestamp, changed timestamp").schema, ("k",), "sk", partition_by=("p", "date_format(made, 'yyyy-MM')"))
+    rows = [("a", ts(1, 1), ts(1, 1)), ("b", ts(1, 11), ts(1, 11)), ("c", ts(1, 5), ts(1, 25)), ("d", ts(1, 26), ts(1, 27)), ("e", ts(1, 25, 1), ts(2, 1))]
+    source = spark.createDataFrame(rows, "k string, made timestamp, changed timestamp")
+    target = LoadTarget(table, TransformSpec(), ("made", "changed"), "borders")
+    work = new_work_dir(spark, "borders")
+    runner = LoadRunner(spark, source, target, Ledger(spark, f"{work}/ledger"), f"{work}/target")
+    runs = runner.backfill(ts(1, 1), ts(1, 26), 10, ts(3, 1))
+    assert [(r.run_key, r.status, r.rows) for r in runs] == [(1, "Complete", 3), (2, "Complete", 1), (3, "Complete", 3)]
+    assert sorted(r["k"] for r in runner.current().collect()) == ["a", "b", "c", "d", "e"]
+    fresh = Ledger(spark, f"{work}/ledger")
+    assert fresh.mark(table.name) == runner.ledger.mark(table.name) == (3, ts(1, 26))
+    assert fresh.committed(table.name) == runner.ledger.committed(table.name)
