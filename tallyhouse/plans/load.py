@@ -36,6 +36,9 @@ from tallyhouse.plans.ledger import Ledger, from_micros, utc
 from tallyhouse.sources.target_versions import partition_value, read_version, write_version
 
 WINDOW_COLUMN = "__window"
+# Keys of larger batches are joined by shuffles only: a broadcast gathers them on the driver, and Spark
+# decides on one by the compressed size of the staged files, which says little about the keys.
+MAX_BROADCAST_ROWS = 100_000
 
 
 @dataclass
@@ -95,9 +98,11 @@ class TargetVersions:
             return read_version(self.spark, self.table, location), top_key, location
         return self.spark.read.schema(self.table.schema).parquet(location), top_key, location
 
-    def merge(self, batch: DataFrame, run_key: int, now: datetime) -> tuple[str, int | None]:
-        """Write the version that upserts ``batch`` (validated, unique keys); returns its
-        location and largest surrogate key. The caller commits it in the ledger."""
+    def merge(self, batch: DataFrame, rows: int, run_key: int, now: datetime) -> tuple[str, int | None]:
+        """Write the version that upserts ``batch`` (validated, unique keys, ``rows`` rows); returns
+        its location and largest surrogate key. The caller commits it in the ledger."""
+        if rows > MAX_BROADCAST_ROWS:
+            batch = batch.hint("merge")
         current, top_key, location = self.committed()
         stats: dict = {}
         keys = list(self.table.business_key)
@@ -245,7 +250,7 @@ class LoadRunner:
             self.ledger.close_run(run_key, "Complete", now, 0, prev_mark, sdt, sdt)
             return RunResult(run_key, "Complete", sdt, edt, 0, sdt, sdt, prev_mark)
         batch = staged.drop("failed_step", "failed_column", "failed_value")
-        location, top_key = self.versions.merge(batch, run_key, now)
+        location, top_key = self.versions.merge(batch, rows, run_key, now)
         self.ledger.close_run(run_key, "Complete", now, rows, prev_mark, lo, hi, target_location=location,
                               target_max_key=top_key)
         return RunResult(run_key, "Complete", sdt, edt, rows, lo, hi, prev_mark, location)

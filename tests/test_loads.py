@@ -11,6 +11,7 @@ from tallyhouse.errors import DataValidationError
 from tallyhouse.operators.merge import TargetTable, assign_dense_keys, merge_upsert, merge_with_audit, require_valid_keys
 from tallyhouse.operators.scd import overlap_report
 from tallyhouse.operators.transform import TransformSpec
+from tallyhouse.plans import load
 from tallyhouse.plans.chain_transfers import CHAIN_TRANSFERS, CHANGE_COLUMNS, CLEANING_SPEC
 from tallyhouse.plans.ledger import Ledger, high_water_mark, incremental_windows, full_windows
 from tallyhouse.plans.load import LoadRunner, LoadTarget
@@ -143,6 +144,20 @@ def test_runs_boundaries_clamping_empty_and_replay(spark, runner_factory):
     assert runner.ledger.mark(CHAIN_TRANSFERS.name)[1] == ts(2, 1)
 
 
+def test_keys_of_large_batches_are_not_broadcast(spark, runner_factory, monkeypatch):
+    merged = []
+    monkeypatch.setattr(load, "merge_with_audit", lambda *args, **named: merged.append(merge_with_audit(*args, **named)) or merged[-1])
+    runner = runner_factory([])
+    path = new_work_dir(spark, "batch")
+    columns = [f for f in CHAIN_TRANSFERS.schema if f.name in CHAIN_TRANSFERS.data_columns]
+    # A made-up row; only its number of rows, as told to the merge, makes the batch a large one.
+    spark.range(1).select(*[F.lit("0x1" if f.name == "tax_hash" else None).cast(f.dataType).alias(f.name) for f in columns]).write.parquet(path)
+    runner.versions.merge(spark.read.parquet(path), 1_000_000, 1, ts(1, 1))
+    plan = merged[0]._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "tax_hash" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+
+
 def test_bad_batch_leaves_target_and_mark(spark, runner_factory):
     rows = [_tx(1, ts(1, 11), ts(1, 12)), _tx(2, ts(1, 12), ts(1, 12), tx_hash="0xdup"),
             _tx(3, ts(1, 13), ts(1, 13), tx_hash="0xdup"), _tx(4, ts(1, 1), ts(1, 2))]
