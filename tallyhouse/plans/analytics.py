@@ -3,6 +3,8 @@ deltas and approximate dashboard aggregates over the whole transaction table."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +99,18 @@ def agg_delta(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact transactions and HyperLogLog++ distinct senders per (day, contract)."""
+    """Exact transactions and HyperLogLog distinct senders per (day, contract).
+
+    Most groups are small. Their sketches hold only the values seen, and grow to the full size
+    that ``rsd`` asks for only in groups with many senders.
+    """
     tx = distinct_transactions(spark, data_dir).select(
         F.to_date("source_created_at").alias("day"), contract_of().alias("contract"),
         normalize_key("sender_address").alias("sender"))
+    # A sketch of 2^k registers has a relative error of 1.04 / sqrt(2^k).
+    k = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return tx.groupBy("day", "contract").agg(
-        F.count(F.lit(1)).alias("tx"), F.approx_count_distinct("sender", rsd).cast("long").alias("senders_est"))
+        F.count(F.lit(1)).alias("tx"), F.hll_sketch_estimate(F.hll_sketch_agg("sender", k)).alias("senders_est"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

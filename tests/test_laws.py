@@ -37,6 +37,15 @@ def test_distinct_sender_estimates_within_bounds(spark, mid_dir):
         assert abs(e - n) <= (2 if n < 40 else 0.05 * n), (r["day"], r["contract"], n, e)
 
 
+def test_small_groups_of_senders_are_counted_exactly(spark):
+    # Made-up transactions. A small sketch holds its values one by one, so its count is exact and it needs little memory.
+    folder = new_work_dir(spark, "senders")
+    columns = {"id": F.col("id").cast("string"), "source_created_at": F.timestamp_seconds(F.lit(1735700000)),
+               "contract_addr_x": (F.col("id") % 3).cast("string"), "sender_address": F.format_string("0x%d", F.col("id"))}
+    spark.range(3000).select(*[c.alias(name) for name, c in columns.items()]).write.parquet(f"{folder}/chain_tx.parquet")
+    assert [(r.tx, r.senders_est) for r in analytics.approx_distinct_senders(spark, folder).collect()] == [(1000, 1000)] * 3
+
+
 def test_amount_quantiles_within_rank_bounds(spark, mid_dir):
     got = {r["contract"]: r for r in analytics.approx_amount_quantiles(spark, mid_dir).collect()}
     tx = (analytics.distinct_transactions(spark, mid_dir).where(F.col("eth_amt_001").isNotNull())
