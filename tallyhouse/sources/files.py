@@ -36,6 +36,9 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emp
                     "enforceSchema": "false"}  # a file whose header differs from the first one's fails the read
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 FORMATS = ("parquet", "csv", "json", "orc")
+# Text is several times larger than the columnar formats unless it is compressed. One task reads a
+# compressed file, so files are kept small enough for parallel reads.
+COMPRESSED_TEXT = {"compression": "gzip", "maxRecordsPerFile": "500000"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> bool:
@@ -74,13 +77,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_format(df: DataFrame, fmt: str, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` in one of the supported formats (CSV with the staging options)."""
+    """Write ``df`` compressed in one of the supported formats (CSV with the staging options)."""
     if fmt == "csv":
-        df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+        df.write.mode(mode).options(**CSV_OPTIONS, **COMPRESSED_TEXT).csv(path)
     elif fmt == "json":
-        df.write.mode(mode).options(**JSON_OPTIONS).json(path)
+        df.write.mode(mode).options(**JSON_OPTIONS, **COMPRESSED_TEXT).json(path)
     elif fmt in ("parquet", "orc"):
-        df.write.mode(mode).format(fmt).save(path)
+        df.write.mode(mode).format(fmt).option("compression", "zstd").save(path)
     else:
         raise SchemaMismatchError(f"unsupported format {fmt!r}")
 
