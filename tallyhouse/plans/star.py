@@ -73,6 +73,12 @@ class StarSchema:
             writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/{table}")
 
+    def _stored(self, rows: DataFrame, label: str) -> DataFrame:
+        """``rows`` written once, for steps that read them several times."""
+        path = new_work_dir(self.spark, label)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def dimension(self) -> DataFrame:
         """The account dimension of the last delivery: one row per version, with its ``account_key``."""
         if self._dimension is None:
@@ -141,7 +147,7 @@ class StarSchema:
         before = self.dimension()
         members = staged.select(normalize_key("address").alias("address")).distinct()
         log = self._accounts().drop("delivery").join(members, "address", "left_semi")
-        updates = latest_per_key(log, ["address", "updated_at"], UPDATE_ORDER)
+        updates = self._stored(latest_per_key(log, ["address", "updated_at"], UPDATE_ORDER), "member-updates")
         rebuilt = scd2_versions(updates, "address", "updated_at", TRACKED, type1=("display_label",)).select(*DIM_COLUMNS)
         # A version that starts when it did before keeps its key; others get keys above all existing ones.
         known = before.select("address", "valid_from", "account_key")
@@ -162,15 +168,15 @@ class StarSchema:
         log = self._read("transaction_log", f"{LOG_COLUMNS}, delivery date").withColumn("activity_date", F.to_date("confirmed_at"))
         sent = log.where(F.col("delivery") == F.lit(delivery)).select("tax_hash").distinct()
         moved = log.join(since, "sender").where("confirmed_at >= since")
-        path = new_work_dir(self.spark, "affected-dates")
-        log.join(sent, "tax_hash", "left_semi").select("activity_date").unionByName(moved.select("activity_date")).distinct().write.parquet(path)
-        dates = self.spark.read.schema("activity_date date").parquet(path).withColumnRenamed("activity_date", "affected")
+        found = log.join(sent, "tax_hash", "left_semi").select("activity_date").unionByName(moved.select("activity_date")).distinct()
+        dates = self._stored(found, "affected-dates").withColumnRenamed("activity_date", "affected")
         affected = F.col("activity_date").eqNullSafe(F.col("affected"))
 
         # The latest version of a transaction may have left an affected date for another one.
         hashes = log.join(F.broadcast(dates), affected, "left_semi").select("tax_hash").distinct()  # one row per calendar day
         counted = self._latest(log.join(hashes, "tax_hash", "left_semi")).join(F.broadcast(dates), affected, "left_semi")
-        rows = point_in_time_lookup(counted.select("activity_date", "sender", "confirmed_at", "amount"), "sender", "confirmed_at",
+        counted = self._stored(counted.select("activity_date", "sender", "confirmed_at", "amount"), "counted-transactions")
+        rows = point_in_time_lookup(counted, "sender", "confirmed_at",
                                     versions.withColumnRenamed("address", "member"), "member", ["version_no", "account_key"])
         fact = rows.groupBy("activity_date", "sender", "version_no", "account_key").agg(
             F.count("*").alias("tx"), F.sum(F.coalesce("amount", F.lit(0))).cast("decimal(38,18)").alias("amount"))
